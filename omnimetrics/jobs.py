@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from omnimetrics.operators import baskets, members, quality, revenue, segments
+from omnimetrics.plans import refresh, sinks, sql
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
 
@@ -256,3 +257,38 @@ def late_order_quarantine(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_line_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return quality.order_line_reconciliation(_orders(spark, source), _lines(spark, source))
+
+
+# Sinks and whole-run jobs
+
+
+def _fresh_destination(spark: SparkSession, name: str) -> str:
+    return refresh.default_output(spark, f"{name}/{sinks.new_run_id()}")
+
+
+def refresh_all(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """All metric tables in one all-or-nothing run; the row and column count of each."""
+    output = output or refresh.default_output(spark, "refresh")
+    return refresh.refresh_all(spark, source, output)
+
+
+def dimension_fanout(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The sales and pairs tables of every product dimension; the count of each."""
+    output = output or _fresh_destination(spark, "dimensions")
+    return refresh.dimension_fanout(spark, source, output)
+
+
+def overwrite_roundtrip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write revenue_overview twice to one new destination and read it back."""
+    destination = output or _fresh_destination(spark, "roundtrip")
+    overview = revenue_overview(spark, source)
+    sinks.overwrite_table(spark, destination, "revenue_overview", overview)
+    sinks.overwrite_table(spark, destination, "revenue_overview", overview)
+    return sinks.read_current(spark, destination, "revenue_overview")
+
+
+def parameterized_query(spark: SparkSession, source: Source) -> DataFrame:
+    """The daily site check with a bound threshold and the day parsed back to a timestamp."""
+    return sql.run_query(
+        spark, source, sql.DAILY_SITE_CHECK, params={"large_order": 5000}, parse_dates=["day"]
+    )

@@ -59,15 +59,16 @@ def signups(members: DataFrame) -> DataFrame:
     )
 
 
-def revenue_overview(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Daily member and non-member revenue and orders per site, with sign-ups.
+MEASURE_COLUMNS = ["member_revenue", "member_orders", "not_member_revenue", "not_member_orders"]
+
+
+def site_day_measures(orders: DataFrame) -> DataFrame:
+    """Member and non-member revenue and orders per (date, site), in one pass.
 
-    ``member_count`` is the running total of sign-ups per site.  The running
-    sum is a window over one row per day and site, so each site's partition
-    grows with the calendar, never with the order volume.
+    Orders with NULL ``is_member`` count on neither side and form no row.
     """
     member = F.col("is_member")
-    measured = (
+    return (
         orders.where(all_not_null(SITE_DAY) & member.isNotNull())
         .groupBy(*SITE_DAY)
         .agg(
@@ -77,6 +78,14 @@ def revenue_overview(orders: DataFrame, members: DataFrame) -> DataFrame:
             order_count(~member).alias("not_member_orders"),
         )
     )
+
+
+def overview_from_measures(measured: DataFrame, members: DataFrame) -> DataFrame:
+    """Join per-(date, site) order measures with sign-ups and add the running member total.
+
+    The running sum is a window over one row per day and site, so each
+    site's partition grows with the calendar, never with the order volume.
+    """
     joined = measured.join(signups(members), SITE_DAY, "full")
     zero = F.lit(0)
     running = Window.partitionBy("website_name").orderBy("date").rowsBetween(
@@ -94,6 +103,14 @@ def revenue_overview(orders: DataFrame, members: DataFrame) -> DataFrame:
     return filled.withColumn("member_count", F.sum("new_member_count").over(running))
 
 
+def revenue_overview(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """Daily member and non-member revenue and orders per site, with sign-ups.
+
+    ``member_count`` is the running total of sign-ups per site.
+    """
+    return overview_from_measures(site_day_measures(orders), members)
+
+
 def region_revenue(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Member revenue and orders per day and channel by shipping and by member address.
 
