@@ -48,8 +48,12 @@ def is_online(site: str | Column = "website_name") -> Column:
 
 
 def is_store(site: str | Column = "website_name") -> Column:
-    """True only for the store code itself; NULL and other text are not stores."""
-    return col(site).eqNullSafe(F.lit(OFFLINE_SITE))
+    """Filter for the store code itself; NULL and other text are not stores.
+
+    Plain equality (NULL for a NULL site, which a filter drops) is pushed into
+    Parquet and JDBC scans as an equality filter.
+    """
+    return col(site) == F.lit(OFFLINE_SITE)
 
 
 def hour_of_day(time: str | Column = "time") -> Column:

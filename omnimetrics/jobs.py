@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnimetrics.operators import baskets, members, quality, revenue, segments
+from omnimetrics.operators import approximate, baskets, members, quality, revenue, segments
 from omnimetrics.plans import refresh, sinks, sql
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
@@ -292,3 +292,32 @@ def parameterized_query(spark: SparkSession, source: Source) -> DataFrame:
     return sql.run_query(
         spark, source, sql.DAILY_SITE_CHECK, params={"large_order": 5000}, parse_dates=["day"]
     )
+
+
+# Estimates
+
+
+def approx_product_buyers(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.approx_product_buyers(_lines(spark, source))
+
+
+def approx_daily_active_members(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.approx_daily_active_members(_orders(spark, source))
+
+
+def approx_interval_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.approx_interval_quantiles(
+        members.member_order_interval(_orders(spark, source))
+    )
+
+
+def approx_hot_products(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.approx_hot_products(_lines(spark, source))
+
+
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.frequent_product_sets(_lines(spark, source))
+
+
+def approx_top_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    return approximate.approx_top_pairs(_lines(spark, source))
