@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--source", required=True, help="folder with the five source tables")
     run.add_argument("--output", required=True, help="root folder of the metric tables")
     run.add_argument("--tenant", default="default")
-    run.add_argument("--parallel-writes", type=int, default=4)
+    run.add_argument("--parallel-writes", type=int, default=8)
 
     fan = sub.add_parser("fanout", help="write the tables of every product dimension")
     fan.add_argument("--source", required=True)

@@ -87,6 +87,10 @@ def store_hourly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.store_hourly_revenue(_orders(spark, source))
 
 
+def store_daily_ranking(spark: SparkSession, source: Source) -> DataFrame:
+    return revenue.store_daily_ranking(_orders(spark, source))
+
+
 def revenue_and_orders(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.revenue_and_orders(_orders(spark, source))
 
@@ -203,6 +207,10 @@ def order_baskets(spark: SparkSession, source: Source) -> DataFrame:
     return baskets.order_baskets(_lines(spark, source))
 
 
+def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
+    return baskets.basket_size_distribution(_lines(spark, source))
+
+
 def pair_association(spark: SparkSession, source: Source) -> DataFrame:
     return baskets.pair_association(_lines(spark, source))
 

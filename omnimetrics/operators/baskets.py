@@ -129,6 +129,17 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Per day and channel, how many orders hold each number of distinct products.
+
+    Sizing input for pair counting: a basket of k products yields k(k-1)/2
+    pairs.  Counts come from two partial aggregations; no basket is collected.
+    """
+    items = basket_items(lines, "product")
+    sizes = items.groupBy(*BASKET).agg(F.count(F.lit(1)).cast("int").alias("products"))
+    return sizes.groupBy("date", "is_online", "products").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def pair_association(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Support, confidence and lift of every co-purchased product pair, over all history."""
     items = basket_items(lines, "product")

@@ -190,3 +190,14 @@ def store_hourly_revenue(orders: DataFrame) -> DataFrame:
         "order_id",
     )
     return revenue_measures(stores, ["date", "store_id", "hour"])
+
+
+def store_daily_ranking(orders: DataFrame) -> DataFrame:
+    """Each store's daily revenue and its rank among the stores that day (1 = highest).
+
+    Ties share a rank (dense ranking).  The window is partitioned by day over
+    one row per store and day, so a partition holds at most one row per store.
+    """
+    daily = store_revenue(orders)
+    by_day = Window.partitionBy("date").orderBy(F.col("revenue").desc())
+    return daily.withColumn("rank", F.dense_rank().over(by_day).cast("int"))

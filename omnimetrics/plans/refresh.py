@@ -50,7 +50,7 @@ def dimension_fanout(
     spark: SparkSession,
     source: SourceLocation | str,
     output: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Validate every product dimension, then write its sales and pairs tables."""
     lines = readers.load_purchases(spark, source)
@@ -93,7 +93,7 @@ def refresh_all(
     source: SourceLocation | str,
     output: str,
     tenant: str = "default",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Refresh all metric tables of ``tenant`` under ``output/tenant``.
 

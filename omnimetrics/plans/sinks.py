@@ -59,7 +59,7 @@ def write_run(
     root: str,
     tables: dict[str, DataFrame],
     run_id: str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[WrittenTable]:
     """Write all ``tables`` as one run and make the run current only at the end.
 
