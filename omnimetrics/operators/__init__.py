@@ -20,7 +20,7 @@ def sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement ``name``, with included statements expanded."""
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
+    return _INCLUDE.sub(lambda m: result_sql(m.group(1)), text)

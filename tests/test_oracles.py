@@ -10,7 +10,7 @@ import pytest
 from compare import diff
 
 from omnimetrics import jobs
-from omnimetrics.operators import reference_sql, sql_names
+from omnimetrics.operators import result_sql, sql_names
 
 METRICS = [name for name in sql_names() if hasattr(jobs, name)]
 
@@ -19,10 +19,10 @@ METRICS = [name for name in sql_names() if hasattr(jobs, name)]
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_sql(spark, data_root, name, folder):
     source = f"{data_root}/{folder}"
-    problem = diff(getattr(jobs, name)(spark, source), source, reference_sql(name))
+    problem = diff(getattr(jobs, name)(spark, source), source, result_sql(name))
     assert problem is None, problem
 
 
 def test_overwrite_roundtrip_matches_overview(spark, odd):
-    problem = diff(jobs.overwrite_roundtrip(spark, odd), odd, reference_sql("revenue_overview"))
+    problem = diff(jobs.overwrite_roundtrip(spark, odd), odd, result_sql("revenue_overview"))
     assert problem is None, problem

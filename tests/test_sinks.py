@@ -7,7 +7,7 @@ from compare import diff
 from pyspark.sql import functions as F
 
 from omnimetrics import jobs
-from omnimetrics.operators import reference_sql
+from omnimetrics.operators import result_sql
 from omnimetrics.plans import refresh, sinks
 from omnimetrics.sources import readers
 
@@ -42,10 +42,10 @@ def test_refresh_all_writes_every_table_once(spark, scratch, odd):
     assert len(report) == 18
     root = f"{scratch}/out/t1"
     overview = sinks.read_current(spark, root, "revenue_overview")
-    assert diff(overview, odd, reference_sql("revenue_overview")) is None
+    assert diff(overview, odd, result_sql("revenue_overview")) is None
     assert report["revenue_overview"][0] == overview.count()
     brand = sinks.read_current(spark, root, "brand_concurrent")
-    assert diff(brand, odd, reference_sql("brand_concurrent")) is None
+    assert diff(brand, odd, result_sql("brand_concurrent")) is None
 
 
 def test_refresh_fails_before_writing_on_bad_item(spark, scratch, small):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import diff
 from pyspark.sql import functions as F
 
-from omnimetrics.operators import reference_sql
+from omnimetrics.operators import result_sql
 from omnimetrics.plans import incremental
 from omnimetrics.sources import readers
 from omnimetrics.streaming import jobs as stream_jobs
@@ -34,7 +34,7 @@ def test_stream_survives_restart_without_loss_or_repeats(spark, scratch, odd):
     for part in slices[2:]:
         part.coalesce(1).write.mode("append").parquet(feed)
     final = stream_jobs.stream_member_order_interval(spark, feed, state)
-    assert diff(final, odd, reference_sql("member_order_interval")) is None
+    assert diff(final, odd, result_sql("member_order_interval")) is None
 
 
 def test_stream_pairs_and_sales_match_batch(spark, scratch, odd):
@@ -43,9 +43,9 @@ def test_stream_pairs_and_sales_match_batch(spark, scratch, odd):
     for part in _slices(lines, 3):
         part.coalesce(1).write.mode("append").parquet(feed)
     pairs = stream_jobs.stream_product_concurrent(spark, feed, f"{scratch}/pairs")
-    assert diff(pairs, odd, reference_sql("product_concurrent")) is None
+    assert diff(pairs, odd, result_sql("product_concurrent")) is None
     sales = stream_jobs.stream_product_sales(spark, feed, f"{scratch}/sales")
-    assert diff(sales, odd, reference_sql("product_sales")) is None
+    assert diff(sales, odd, result_sql("product_sales")) is None
 
 
 def test_stream_revenue_overview_matches_batch(spark, scratch, odd):
@@ -53,7 +53,7 @@ def test_stream_revenue_overview_matches_batch(spark, scratch, odd):
     for part in _slices(readers.load_orders(spark, odd), 3):
         part.coalesce(1).write.mode("append").parquet(feed)
     result = stream_jobs.stream_revenue_overview(spark, feed, odd, f"{scratch}/overview")
-    assert diff(result, odd, reference_sql("revenue_overview")) is None
+    assert diff(result, odd, result_sql("revenue_overview")) is None
 
 
 def test_incremental_runs_match_full_recomputation(spark, scratch, odd):
@@ -63,13 +63,13 @@ def test_incremental_runs_match_full_recomputation(spark, scratch, odd):
     store = f"{scratch}/overview"
     incremental.initial_revenue_overview(spark, store, orders.where(F.col("updated_at") <= cutoff), members_df)
     merged = incremental.update_revenue_overview(spark, store, orders, members_df)
-    assert diff(merged, odd, reference_sql("revenue_overview")) is None
+    assert diff(merged, odd, result_sql("revenue_overview")) is None
     again = incremental.update_revenue_overview(spark, store, orders, members_df)
-    assert diff(again, odd, reference_sql("revenue_overview")) is None
+    assert diff(again, odd, result_sql("revenue_overview")) is None
 
     lines = readers.load_table(spark, odd, "purchase_record")
     line_cutoff = lines.select(F.percentile_approx("updated_at", 0.6, 1000)).scalar()
     sales_store = f"{scratch}/sales"
     incremental.initial_product_sales(spark, sales_store, lines.where(F.col("updated_at") <= line_cutoff))
     sales = incremental.update_product_sales(spark, sales_store, lines)
-    assert diff(sales, odd, reference_sql("product_sales")) is None
+    assert diff(sales, odd, result_sql("product_sales")) is None
