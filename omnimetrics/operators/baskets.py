@@ -144,7 +144,7 @@ def pair_association(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     """Support, confidence and lift of every co-purchased product pair, over all history."""
     items = basket_items(lines, "product")
     baskets = items.select(*BASKET).distinct()
-    total = baskets.select(F.count(F.lit(1))).scalar()
+    total = baskets.select(F.count(F.lit(1)).cast("double")).scalar()
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     pairs = (
         basket_pairs(items, BASKET, block_size)
@@ -153,8 +153,8 @@ def pair_association(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     )
     c1 = counts.select(F.col("item").alias("item_1"), F.col("baskets").alias("count_1"))
     c2 = counts.select(F.col("item").alias("item_2"), F.col("baskets").alias("count_2"))
-    joined = pairs.join(c1, "item_1").join(c2, "item_2")
-    n = total.cast("double")
+    joined = pairs.join(c1, "item_1").join(c2, "item_2").withColumn("n", total)
+    n = F.col("n")
     return joined.select(
         F.col("item_1").alias("product_1"),
         F.col("item_2").alias("product_2"),

@@ -1,8 +1,10 @@
 """Product segments from the last year of sales: unsold, hot, growing and niche.
 
-``L`` is the newest line date with a product.  It is a scalar subquery, so
-the plan stays lazy and Spark evaluates it once.  One conditional aggregate
-per product yields the year's sales and both 90-day period sums together.
+``L`` is the newest line date with a product.  It is read once (one value
+reaches the driver) and used as a literal, so the one-year filter is pushed
+into the Parquet scan and row groups older than the year are skipped.  One
+conditional aggregate per product yields the year's sales and both 90-day
+period sums together.
 """
 
 from __future__ import annotations
@@ -34,15 +36,27 @@ def _lines_until(lines: DataFrame, as_of: dt.date | None) -> DataFrame:
     return sold if as_of is None else sold.where(F.col("date") <= F.lit(as_of))
 
 
-def product_periods(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def latest_sale_day(lines: DataFrame, as_of: dt.date | None = None) -> dt.date | None:
+    """L: the newest date of a line with a product (on or before ``as_of``); None without lines."""
+    return _lines_until(lines, as_of).select(F.max("date")).first()[0]
+
+
+_UNSET = object()
+
+
+def product_periods(lines: DataFrame, as_of: dt.date | None = None, latest=_UNSET) -> DataFrame:
     """Per product with a line in the trailing year: year sales and the two period sums.
 
     The year is (L minus one calendar year, L]; ``recent_sales`` covers
     (L-90, L] and ``previous_sales`` (L-180, L-90].  NULL sales count as 0;
-    a period without lines gives NULL.
+    a period without lines gives NULL.  Pass ``latest`` when L is known.
     """
     sold = _lines_until(lines, as_of)
-    latest = sold.select(F.max("date")).scalar()
+    if latest is _UNSET:
+        latest = latest_sale_day(lines, as_of)
+    if latest is None:
+        sold = sold.where(F.lit(False))
+    latest = F.lit(latest).cast("date")
     year = sold.where((F.col("date") > F.add_months(latest, -12)) & (F.col("date") <= latest))
     value = F.coalesce(F.col("sales"), F.lit(0).cast("decimal(18,2)"))
     recent_start = F.date_sub(latest, PERIOD_DAYS)
@@ -99,13 +113,16 @@ def _hot_order() -> list[Column]:
 
 
 def hot_products(
-    lines: DataFrame, as_of: dt.date | None = None, local_limit: int = DEFAULT_LOCAL_LIMIT
+    lines: DataFrame,
+    as_of: dt.date | None = None,
+    local_limit: int = DEFAULT_LOCAL_LIMIT,
+    latest=_UNSET,
 ) -> DataFrame:
     """The top floor(n/5) products by trailing-year sales, ties to the lower id.
 
     ``n`` is counted first (one number reaches the driver), since it fixes k.
     """
-    periods = product_periods(lines, as_of).select("product_id", "sales")
+    periods = product_periods(lines, as_of, latest).select("product_id", "sales")
     k = periods.count() // HOT_SHARE_DIVISOR
     return top_k(periods, _hot_order(), k, "rank", local_limit).select(
         "product_id", "sales", "rank"
@@ -139,8 +156,9 @@ def product_group(
     local_limit: int = DEFAULT_LOCAL_LIMIT,
 ) -> DataFrame:
     """Label every catalog product unsold, hot, growing or niche."""
-    periods = product_periods(lines, as_of)
-    hot = hot_products(lines, as_of, local_limit)
+    latest = latest_sale_day(lines, as_of)
+    periods = product_periods(lines, as_of, latest)
+    hot = hot_products(lines, as_of, local_limit, latest)
     return label_products(catalog, periods, hot)
 
 

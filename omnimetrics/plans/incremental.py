@@ -28,8 +28,15 @@ def _cutoff_frame(rows: DataFrame, previous: Column | None) -> DataFrame:
 
 
 def stored_cutoff(spark: SparkSession, store: str) -> Column:
-    """The stored load cutoff as a scalar subquery (NULL before any row was seen)."""
-    return sinks.read_current(spark, store, CUTOFF_TABLE).select(F.max("cutoff")).scalar()
+    """The stored load cutoff as a literal (NULL before any row was seen).
+
+    One value is read; as a literal the load-time filter is pushed into the
+    Parquet scan, which skips row groups loaded before the cutoff.
+    """
+    value = sinks.read_current(spark, store, CUTOFF_TABLE).select(F.max("cutoff")).first()[0]
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def loaded_after(rows: DataFrame, cutoff: Column) -> DataFrame:
