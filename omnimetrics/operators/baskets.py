@@ -31,17 +31,23 @@ def with_channel(lines: DataFrame) -> DataFrame:
 
 
 def item_sales(lines: DataFrame, item: str = "product") -> DataFrame:
-    """Daily sales, distinct orders and distinct buyers per dimension value and channel."""
-    key = dimension_column(item)
-    return (
+    """Daily sales, distinct orders and distinct buyers per dimension value and channel.
+
+    Lines are first summed per (key, order, buyer), one pass that drops
+    repeated lines; the distinct counts then expand only those reduced rows,
+    after the shuffle, where every core works on them.
+    """
+    key = ["date", "is_online", dimension_column(item)]
+    per_order = (
         with_channel(lines)
-        .where(F.col(key).isNotNull())
-        .groupBy("date", "is_online", key)
-        .agg(
-            zero_if_null(F.sum("sales")).alias("sales"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("member_id").alias("buyers_count"),
-        )
+        .where(F.col(key[2]).isNotNull())
+        .groupBy(*key, "order_id", "member_id")
+        .agg(F.sum("sales").alias("sales"))
+    )
+    return per_order.groupBy(*key).agg(
+        zero_if_null(F.sum("sales")).cast("decimal(28,2)").alias("sales"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("member_id").alias("buyers_count"),
     )
 
 

@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -15,7 +16,12 @@ TABLES = ["order_record", "member_info", "purchase_record", "product_info", "pro
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        path = f"{folder}/{table}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = cur.fetchall()
