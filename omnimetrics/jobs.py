@@ -259,8 +259,10 @@ def category_group_mix(spark: SparkSession, source: Source) -> DataFrame:
 # Data quality
 
 
-def late_order_quarantine(spark: SparkSession, source: Source) -> DataFrame:
-    return quality.late_orders(_orders(spark, source))
+def late_order_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Order rows loaded more than a day late, written as a side table and read back."""
+    output = output or _fresh_destination(spark, "late_orders")
+    return refresh.quarantine_late_orders(spark, source, output)
 
 
 def order_line_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from omnimetrics.operators import baskets, members, revenue, segments
+from omnimetrics.operators import baskets, members, quality, revenue, segments
 from omnimetrics.plans import sinks
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
@@ -117,3 +117,16 @@ def refresh_all(
         for df in cached:
             df.unpersist()
     return sinks.report(spark, written)
+
+
+def quarantine_late_orders(
+    spark: SparkSession, source: SourceLocation | str, output: str, max_days: int = 1
+) -> DataFrame:
+    """Write order rows loaded more than ``max_days`` after their day as a side table.
+
+    The source table is only read; metrics keep counting the late rows.
+    Returns the side table as written.
+    """
+    orders = readers.load_orders(spark, source)
+    sinks.overwrite_table(spark, output, "late_orders", quality.late_orders(orders, max_days))
+    return sinks.read_current(spark, output, "late_orders")

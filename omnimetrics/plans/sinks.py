@@ -80,6 +80,16 @@ def write_run(
     return written
 
 
+def ensure_store(spark: SparkSession, root: str) -> None:
+    """Create the manifest of a table store if missing; an existing one is left as it is.
+
+    Appending zero rows only makes sure the folder exists.
+    """
+    spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _manifest_path(root)
+    )
+
+
 def current_run(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows of the newest complete run (empty before the first run)."""
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root))

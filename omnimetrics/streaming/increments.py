@@ -32,10 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from omnimetrics.plans import sinks
 from omnimetrics.sources import schemas
 
 BATCH = "batch_id"
 
+# Folds all increments up to a batch into the fewest rows with the same
+# meaning (sums per key, or the newest rows per member), keeping ``batch_id``.
+FoldFn = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamState:
@@ -55,6 +60,10 @@ class StreamState:
     def checkpoint(self) -> str:
         return f"{self.root.rstrip('/')}/checkpoint"
 
+    @property
+    def snapshot(self) -> str:
+        return f"{self.root.rstrip('/')}/snapshot"
+
 
 def with_load_time(schema: T.StructType) -> T.StructType:
     return T.StructType(
@@ -91,9 +100,16 @@ def start(
     increment: IncrementFn,
     available_now: bool = True,
     processing_time: str | None = None,
+    fold: FoldFn | None = None,
+    compact_every: int = 0,
 ) -> StreamingQuery:
-    """Start maintaining a metric from ``stream``; returns the running query."""
+    """Start maintaining a metric from ``stream``; returns the running query.
+
+    With ``fold`` and ``compact_every`` > 0, every that many batches the
+    increments are folded into a snapshot (see :func:`compact`).
+    """
     spark = stream.sparkSession
+    sinks.ensure_store(spark, state.snapshot)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,6 +119,8 @@ def start(
             contribution.write.mode("overwrite").parquet(f"{state.increments}/{BATCH}={batch_id}")
         finally:
             rows.unpersist()
+        if fold is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact(spark, state, fold, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", state.checkpoint)
     if processing_time is not None:
@@ -112,8 +130,35 @@ def start(
     return writer.start()
 
 
+def _snapshot(spark: SparkSession, state: StreamState) -> tuple[DataFrame, int] | None:
+    try:
+        upto = sinks.read_current(spark, state.snapshot, "upto").first()
+    except FileNotFoundError:
+        return None
+    return sinks.read_current(spark, state.snapshot, "rows"), upto[BATCH]
+
+
 def read_increments(spark: SparkSession, state: StreamState) -> DataFrame:
-    return spark.read.parquet(state.increments)
+    """All increments so far: the newest snapshot plus the increments after it."""
+    increments = spark.read.parquet(state.increments)
+    snapshot = _snapshot(spark, state)
+    if snapshot is None:
+        return increments
+    rows, upto = snapshot
+    newer = increments.where(F.col(BATCH) > upto)
+    return rows.select(*newer.columns).unionByName(newer)
+
+
+def compact(spark: SparkSession, state: StreamState, fold: FoldFn, upto: int) -> None:
+    """Fold the increments up to batch ``upto`` into a new snapshot.
+
+    The snapshot and its batch bound are written as one run of a table
+    store, so readers switch to it only once it is complete; increments are
+    left in place and simply skipped by readers from then on.
+    """
+    folded = fold(read_increments(spark, state).where(F.col(BATCH) <= upto))
+    bound = spark.createDataFrame([(upto,)], f"{BATCH} int")
+    sinks.write_run(spark, state.snapshot, {"rows": folded, "upto": bound}, parallelism=2)
 
 
 def batch_days(batch: DataFrame) -> list:

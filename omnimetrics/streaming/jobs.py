@@ -17,6 +17,10 @@ from omnimetrics.streaming import metrics
 from omnimetrics.streaming.increments import StreamState, read_feed, start
 
 
+# Fold the increments into a snapshot every this many micro-batches.
+COMPACT_EVERY = 4
+
+
 def _run(
     spark: SparkSession,
     feed: str,
@@ -26,7 +30,11 @@ def _run(
     max_files_per_trigger: int,
 ) -> None:
     query = start(
-        read_feed(spark, feed, table, max_files_per_trigger), state, metrics.INCREMENTS[name]
+        read_feed(spark, feed, table, max_files_per_trigger),
+        state,
+        metrics.INCREMENTS[name],
+        fold=metrics.FOLDS[name],
+        compact_every=COMPACT_EVERY,
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -20,6 +20,26 @@ MONEY_SUM = "decimal(28,2)"
 COUNT = "bigint"
 
 
+def _sum_fold(keys: list[str], sums: dict[str, str]):
+    """Fold additive increments: one row per key carrying the newest batch id."""
+
+    def fold(increments: DataFrame) -> DataFrame:
+        return increments.groupBy(*keys).agg(
+            *[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()],
+            F.max(BATCH).alias(BATCH),
+        )
+
+    return fold
+
+
+OVERVIEW_SUMS = {
+    "member_revenue": MONEY_SUM,
+    "member_orders": COUNT,
+    "not_member_revenue": MONEY_SUM,
+    "not_member_orders": COUNT,
+}
+
+
 # Revenue: sums and row counts are additive, so a batch's increment is its own aggregate.
 
 
@@ -28,16 +48,7 @@ def revenue_overview_increment(batch: DataFrame, earlier: Callable[[], DataFrame
 
 
 def revenue_overview_result(spark: SparkSession, state: StreamState, members_df: DataFrame) -> DataFrame:
-    measures = summed(
-        read_increments(spark, state),
-        revenue.SITE_DAY,
-        {
-            "member_revenue": MONEY_SUM,
-            "member_orders": COUNT,
-            "not_member_revenue": MONEY_SUM,
-            "not_member_orders": COUNT,
-        },
-    )
+    measures = summed(read_increments(spark, state), revenue.SITE_DAY, OVERVIEW_SUMS)
     return revenue.overview_from_measures(measures, members_df)
 
 
@@ -161,13 +172,15 @@ def member_order_interval_increment(
     return recomputed.unionByName(anonymous)
 
 
-def member_order_interval_result(spark: SparkSession, state: StreamState) -> DataFrame:
-    rows = read_increments(spark, state)
+def _newest_per_member(rows: DataFrame) -> DataFrame:
     known = rows.where(F.col("member_id").isNotNull())
     newest = known.groupBy("member_id").agg(F.max(BATCH).alias(BATCH))
     current = known.join(newest, ["member_id", BATCH], "left_semi")
-    anonymous = rows.where(F.col("member_id").isNull())
-    return current.unionByName(anonymous).select(
+    return current.unionByName(rows.where(F.col("member_id").isNull()))
+
+
+def member_order_interval_result(spark: SparkSession, state: StreamState) -> DataFrame:
+    return _newest_per_member(read_increments(spark, state)).select(
         "date", "website_name", "member_id", "interval_all", "interval"
     )
 
@@ -180,3 +193,15 @@ INCREMENTS = {
     "product_concurrent": product_concurrent_increment,
     "member_order_interval": member_order_interval_increment,
 }
+
+
+FOLDS = {
+    "revenue_overview": _sum_fold(revenue.SITE_DAY, OVERVIEW_SUMS),
+    "store_revenue": _sum_fold(["date", "store_id"], {"revenue": MONEY_SUM}),
+    "hourly_revenue": _sum_fold(
+        ["date", "website_name", "hour"], {"revenue": MONEY_SUM, "orders": COUNT}
+    ),
+    "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
+    "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
+    "member_order_interval": _newest_per_member,
+}
