@@ -73,40 +73,53 @@ def age_bands(orders: DataFrame, members: DataFrame) -> DataFrame:
     return aged.select("order_id", "member_id", age.alias("age"), age_band(age).alias("age_group"))
 
 
-def _previous_day(days: DataFrame, partition: list[str]) -> DataFrame:
-    """Add the previous active day within ``partition`` to one row per active day."""
-    w = Window.partitionBy(*partition).orderBy("date")
-    return days.withColumn("previous_date", F.lag("date").over(w))
+INTERVAL_COLUMNS = ["order_id", "date", "website_name", "member_id"]
 
 
-def member_order_interval(orders: DataFrame) -> DataFrame:
-    """Days since the member's previous order, overall and on the same site.
+def active_day_index(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct active days per member and per (member, site), with their neighbours.
 
-    Rows are ordered by date, then order_id, within a member.  Only the first
-    row of a member's day can have a gap; every later row of that day
-    (including a repeated copy) gets 0.  The gap is the distance to the
-    member's previous active day, so the ordered window runs over distinct
-    active days per member (bounded by the calendar), never over all of a
-    heavy buyer's orders.  Repeated rows are counted once and expanded at the
-    end, which keeps the work proportional to distinct orders.
+    ``member_days``: member_id, date, first_all (smallest order id that day),
+    previous_all and next_all (the member's neighbouring active days).
+    ``site_days``: the same per (member_id, website_name) with first_site,
+    previous_site and next_site.  Rows are reduced to one per active day
+    before the ordered window, so a window partition is bounded by the
+    calendar, whatever the member's order volume.
     """
-    rows = member_orders(orders).select("order_id", "date", "website_name", "member_id")
-    distinct = rows.groupBy("order_id", "date", "website_name", "member_id").agg(
-        F.count(F.lit(1)).alias("copies")
+    known = rows.where(F.col("member_id").isNotNull())
+    by_member = Window.partitionBy("member_id").orderBy("date")
+    member_days = (
+        known.groupBy("member_id", "date")
+        .agg(F.min("order_id").alias("first_all"))
+        .withColumn("previous_all", F.lag("date").over(by_member))
+        .withColumn("next_all", F.lead("date").over(by_member))
     )
-    known = distinct.where(F.col("member_id").isNotNull())
-    member_days = _previous_day(
-        known.groupBy("member_id", "date").agg(F.min("order_id").alias("first_all")),
-        ["member_id"],
-    ).withColumnRenamed("previous_date", "previous_all")
-    site_days = _previous_day(
+    by_site = Window.partitionBy("member_id", "website_name").orderBy("date")
+    site_days = (
         known.where(F.col("website_name").isNotNull())
         .groupBy("member_id", "website_name", "date")
-        .agg(F.min("order_id").alias("first_site")),
-        ["member_id", "website_name"],
-    ).withColumnRenamed("previous_date", "previous_site")
-    located = distinct.join(member_days, ["member_id", "date"], "left").join(
-        site_days, ["member_id", "website_name", "date"], "left"
+        .agg(F.min("order_id").alias("first_site"))
+        .withColumn("previous_site", F.lag("date").over(by_site))
+        .withColumn("next_site", F.lead("date").over(by_site))
+    )
+    return member_days, site_days
+
+
+def intervals_from_index(rows: DataFrame, member_days: DataFrame, site_days: DataFrame) -> DataFrame:
+    """Intervals of ``rows`` given the active-day index of their members.
+
+    Only the first row of a member's day (smallest order id, first copy) can
+    have a gap: the days since the previous active day.  Every later row of
+    that day, a repeated copy included, gets 0.  Repeated rows are counted
+    once and expanded at the end.
+    """
+    distinct = rows.groupBy(*INTERVAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    located = distinct.join(
+        member_days.select("member_id", "date", "first_all", "previous_all"), ["member_id", "date"], "left"
+    ).join(
+        site_days.select("member_id", "website_name", "date", "first_site", "previous_site"),
+        ["member_id", "website_name", "date"],
+        "left",
     )
     copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     expanded = located.select("*", copy)
@@ -126,6 +139,19 @@ def member_order_interval(orders: DataFrame) -> DataFrame:
     )
 
 
+def member_order_interval(orders: DataFrame) -> DataFrame:
+    """Days since the member's previous order, overall and on the same site.
+
+    Rows are ordered by date, then order_id, within a member.  The gap of a
+    day's first row is the distance to the member's previous active day, so
+    the ordered windows run over distinct active days per member (bounded by
+    the calendar), never over all of a heavy buyer's orders.
+    """
+    rows = member_orders(orders).select(*INTERVAL_COLUMNS)
+    member_days, site_days = active_day_index(rows)
+    return intervals_from_index(rows, member_days, site_days)
+
+
 def repurchase_interval_histogram(intervals: DataFrame) -> DataFrame:
     """Occurrences of each repurchase interval per site."""
     return (

@@ -155,32 +155,55 @@ def product_concurrent_result(spark: SparkSession, state: StreamState) -> DataFr
     )
 
 
-# Repurchase intervals: a late order changes its own interval and the next
-# one of the same member, so the members a batch touches are recomputed from
-# their landed history and replace their earlier rows.
+# Repurchase intervals: a late order changes only rows of its own member-day
+# and the first row of the member's next active day (overall and on its site).
+# Those member-days are re-emitted with gaps taken from the members' index of
+# active days, and replace their earlier rows.
+
+DAY_KEY = ["member_id", "date"]
 
 
 def member_order_interval_increment(
     batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
 ) -> DataFrame:
-    member_rows = members.member_orders(batch)
-    touched = member_rows.where(F.col("member_id").isNotNull()).select("member_id").distinct()
-    history = earlier().select(*batch.columns).join(touched, "member_id", "left_semi")
-    known = member_rows.where(F.col("member_id").isNotNull())
-    recomputed = members.member_order_interval(history.unionByName(known))
-    anonymous = members.member_order_interval(member_rows.where(F.col("member_id").isNull()))
+    new = members.member_orders(batch).select(*members.INTERVAL_COLUMNS)
+    known = new.where(F.col("member_id").isNotNull())
+    touched = known.select("member_id").distinct()
+    history = (
+        members.member_orders(earlier())
+        .select(*members.INTERVAL_COLUMNS)
+        .join(touched, "member_id", "left_semi")
+        .unionByName(known)
+    )
+    member_days, site_days = members.active_day_index(history)
+    arrived = known.select("member_id", "website_name", "date").distinct()
+    following_day = arrived.join(member_days, DAY_KEY).select("member_id", F.col("next_all").alias("date"))
+    following_site_day = arrived.join(site_days, ["member_id", "website_name", "date"]).select(
+        "member_id", F.col("next_site").alias("date")
+    )
+    affected = (
+        arrived.select(*DAY_KEY)
+        .unionByName(following_day)
+        .unionByName(following_site_day)
+        .where(F.col("date").isNotNull())
+        .distinct()
+    )
+    rows = history.join(affected, DAY_KEY, "left_semi")
+    recomputed = members.intervals_from_index(rows, member_days, site_days)
+    anonymous = members.member_order_interval(batch.where(F.col("member_id").isNull()))
     return recomputed.unionByName(anonymous)
 
 
-def _newest_per_member(rows: DataFrame) -> DataFrame:
+def _newest_per_member_day(rows: DataFrame) -> DataFrame:
+    """For each member-day, the rows of the newest batch that emitted it; anonymous rows all."""
     known = rows.where(F.col("member_id").isNotNull())
-    newest = known.groupBy("member_id").agg(F.max(BATCH).alias(BATCH))
-    current = known.join(newest, ["member_id", BATCH], "left_semi")
+    newest = known.groupBy(*DAY_KEY).agg(F.max(BATCH).alias(BATCH))
+    current = known.join(newest, [*DAY_KEY, BATCH], "left_semi")
     return current.unionByName(rows.where(F.col("member_id").isNull()))
 
 
 def member_order_interval_result(spark: SparkSession, state: StreamState) -> DataFrame:
-    return _newest_per_member(read_increments(spark, state)).select(
+    return _newest_per_member_day(read_increments(spark, state)).select(
         "date", "website_name", "member_id", "interval_all", "interval"
     )
 
@@ -203,5 +226,5 @@ FOLDS = {
     ),
     "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
     "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
-    "member_order_interval": _newest_per_member,
+    "member_order_interval": _newest_per_member_day,
 }
