@@ -119,21 +119,42 @@ def frequent_product_sets(lines: DataFrame, min_baskets: int | None = None) -> D
     )
 
 
-def approx_top_pairs(lines: DataFrame, k: int = 1000) -> DataFrame:
-    """The ``k`` most frequent product pairs over all history.
+# Items whose pairs are counted first to bound the k-th largest pair count.
+SEED_ITEMS = 200
 
-    Pair counts are exact (partial aggregation before the shuffle) and the top
-    ``k`` are taken with a bounded per-task heap, so the estimate equals the
-    exact count.
-    """
-    items = baskets.basket_items(lines, "product")
-    pairs = (
+
+def _pair_counts(items: DataFrame) -> DataFrame:
+    return (
         baskets.basket_pairs(items)
         .groupBy("item_1", "item_2")
         .agg(F.count(F.lit(1)).alias("orders_estimate"))
     )
+
+
+def approx_top_pairs(lines: DataFrame, k: int = 1000, seed_items: int = SEED_ITEMS) -> DataFrame:
+    """The ``k`` most frequent product pairs over all history, with exact counts.
+
+    A pair is never in more baskets than either of its products.  Pairs among
+    the ``seed_items`` most frequent products are counted first; the k-th
+    largest of those counts, c, is a lower bound of the overall k-th largest
+    pair count.  Products in fewer than c baskets cannot be in a top-k pair,
+    so they are dropped before the pairs are generated: the long tail of the
+    catalog and of large baskets never reaches the pair join.  The result is
+    the exact top k (ties to the lower ids).
+    """
+    items = baskets.basket_items(lines, "product")
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    seeds = [r["item"] for r in counts.orderBy(F.col("baskets").desc(), "item").limit(seed_items).collect()]
+    seed_pairs = _pair_counts(items.where(F.col("item").isin(seeds)))
+    kth = seed_pairs.orderBy(F.col("orders_estimate").desc()).limit(k).select(
+        F.min("orders_estimate"), F.count(F.lit(1))
+    ).first()
+    bound = kth[0] if kth is not None and kth[1] == k else 0
+    frequent = counts.where(F.col("baskets") >= bound).select("item")
+    pruned = items.join(frequent, "item", "left_semi") if bound > 1 else items
     return (
-        pairs.orderBy(F.col("orders_estimate").desc(), "item_1", "item_2")
+        _pair_counts(pruned)
+        .orderBy(F.col("orders_estimate").desc(), "item_1", "item_2")
         .limit(k)
         .select(
             F.col("item_1").alias("product_1"),
