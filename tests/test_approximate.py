@@ -72,3 +72,17 @@ def test_top_pairs_are_the_most_frequent(spark, odd):
 def test_approx_hot_products_equals_exact_set(spark, odd):
     exact = {r["product_id"] for r in jobs.hot_products(spark, odd).collect()}
     assert {r["product_id"] for r in jobs.approx_hot_products(spark, odd).collect()} == exact
+
+
+def test_top_pairs_equal_exact_top_k_even_with_few_seeds(spark, odd):
+    lines = spark.read.parquet(f"{odd}/purchase_record.parquet")
+    exact = (
+        jobs.pair_association(spark, odd)
+        .orderBy(F.desc("pair_orders"), "product_1", "product_2")
+        .limit(300)
+        .select("product_1", "product_2", "pair_orders")
+    )
+    want = sorted(tuple(r) for r in exact.collect())
+    for seeds in [30, 200]:
+        got = sorted(tuple(r) for r in approximate.approx_top_pairs(lines, 300, seeds).collect())
+        assert got == want
