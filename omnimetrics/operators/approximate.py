@@ -119,8 +119,10 @@ def frequent_product_sets(lines: DataFrame, min_baskets: int | None = None) -> D
     )
 
 
-# Items whose pairs are counted first to bound the k-th largest pair count.
+# Items whose pairs are counted first to bound the k-th largest pair count,
+# and the number of distinct products above which that pruning pass pays off.
 SEED_ITEMS = 200
+PRUNE_ABOVE_ITEMS = 100_000
 
 
 def _pair_counts(items: DataFrame) -> DataFrame:
@@ -131,7 +133,12 @@ def _pair_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_pairs(lines: DataFrame, k: int = 1000, seed_items: int = SEED_ITEMS) -> DataFrame:
+def approx_top_pairs(
+    lines: DataFrame,
+    k: int = 1000,
+    seed_items: int = SEED_ITEMS,
+    prune_above: int = PRUNE_ABOVE_ITEMS,
+) -> DataFrame:
     """The ``k`` most frequent product pairs over all history, with exact counts.
 
     A pair is never in more baskets than either of its products.  Pairs among
@@ -140,10 +147,14 @@ def approx_top_pairs(lines: DataFrame, k: int = 1000, seed_items: int = SEED_ITE
     pair count.  Products in fewer than c baskets cannot be in a top-k pair,
     so they are dropped before the pairs are generated: the long tail of the
     catalog and of large baskets never reaches the pair join.  The result is
-    the exact top k (ties to the lower ids).
+    the exact top k (ties to the lower ids).  Catalogs of at most
+    ``prune_above`` sold products skip the pruning pass, which would cost
+    more than it saves; the result is the same.
     """
     items = baskets.basket_items(lines, "product")
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
+    if counts.count() <= prune_above:
+        return _top(_pair_counts(items), k)
     seeds = [r["item"] for r in counts.orderBy(F.col("baskets").desc(), "item").limit(seed_items).collect()]
     seed_pairs = _pair_counts(items.where(F.col("item").isin(seeds)))
     kth = seed_pairs.orderBy(F.col("orders_estimate").desc()).limit(k).select(
@@ -152,9 +163,12 @@ def approx_top_pairs(lines: DataFrame, k: int = 1000, seed_items: int = SEED_ITE
     bound = kth[0] if kth is not None and kth[1] == k else 0
     frequent = counts.where(F.col("baskets") >= bound).select("item")
     pruned = items.join(frequent, "item", "left_semi") if bound > 1 else items
+    return _top(_pair_counts(pruned), k)
+
+
+def _top(pairs: DataFrame, k: int) -> DataFrame:
     return (
-        _pair_counts(pruned)
-        .orderBy(F.col("orders_estimate").desc(), "item_1", "item_2")
+        pairs.orderBy(F.col("orders_estimate").desc(), "item_1", "item_2")
         .limit(k)
         .select(
             F.col("item_1").alias("product_1"),

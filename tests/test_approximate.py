@@ -84,5 +84,5 @@ def test_top_pairs_equal_exact_top_k_even_with_few_seeds(spark, odd):
     )
     want = sorted(tuple(r) for r in exact.collect())
     for seeds in [30, 200]:
-        got = sorted(tuple(r) for r in approximate.approx_top_pairs(lines, 300, seeds).collect())
+        got = sorted(tuple(r) for r in approximate.approx_top_pairs(lines, 300, seeds, prune_above=0).collect())
         assert got == want
