@@ -70,9 +70,14 @@ def metric_tables(
     catalog: DataFrame,
     items: list[str],
 ) -> dict[str, DataFrame]:
-    """All tables of a refresh, keyed by table name."""
+    """All tables of a refresh, keyed by table name, the heaviest first.
+
+    Writes start in this order, so the long pair and sales jobs begin while
+    the short revenue tables fill the remaining cores.
+    """
     overview = revenue.revenue_overview(orders, members_df)
-    tables = {
+    tables = dimension_tables(lines, items)
+    tables.update({
         "revenue_overview": overview,
         "region_revenue": revenue.region_revenue(orders, members_df),
         "source_revenue": revenue.source_revenue(orders),
@@ -83,8 +88,7 @@ def metric_tables(
         "member_order_interval": members.member_order_interval(orders),
         "daily_members": members.daily_members(orders, members_df, overview),
         "product_group": segments.product_group(catalog, lines),
-    }
-    tables.update(dimension_tables(lines, items))
+    })
     return tables
 
 
