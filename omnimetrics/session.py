@@ -25,6 +25,16 @@ RECOMMENDED = {
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 200 * 1024**2) -> int:
+    """Shuffle partitions so that one partition of a shuffle of ``shuffle_bytes`` stays near
+    ``partition_bytes``, which fits an executor core's share of memory without spilling.
+
+    Adaptive execution coalesces partitions that turn out smaller, so erring
+    high is cheap; erring low makes tasks spill.
+    """
+    return max(1, -(-shuffle_bytes // partition_bytes))
+
+
 def build_session(
     app_name: str = "omnimetrics",
     master: str | None = None,

@@ -74,3 +74,19 @@ def test_parameterized_query_binds_values(spark, small):
     assert out == expected
     parsed = jobs.parameterized_query(spark, small)
     assert dict(parsed.dtypes)["day"] == "timestamp"
+
+
+def test_stopped_run_leaves_previous_run_current(spark, scratch):
+    store = f"{scratch}/tenant"
+    good = {"a": spark.range(3), "b": spark.range(4)}
+    sinks.write_run(spark, store, good)
+    broken = {
+        "a": spark.range(10),
+        "b": spark.range(5).withColumn("x", F.raise_error(F.lit("stopped on purpose"))),
+    }
+    with pytest.raises(Exception):
+        sinks.write_run(spark, store, broken)
+    assert sinks.read_current(spark, store, "a").count() == 3
+    assert sinks.read_current(spark, store, "b").count() == 4
+    sinks.write_run(spark, store, {"a": spark.range(7), "b": spark.range(8)})
+    assert sinks.read_current(spark, store, "a").count() == 7
