@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
-from omnimetrics.streaming import metrics
+from omnimetrics.streaming import metrics, stateful
 from omnimetrics.streaming.increments import StreamState, read_feed, start
 
 
@@ -41,6 +41,11 @@ def _run(
         raise RuntimeError(f"stream {name} failed") from query.exception()
 
 
+def _run_totals(totals: DataFrame, state: StreamState, keys: list[str]) -> None:
+    query = stateful.start_updates(totals, state, keys, compact_every=COMPACT_EVERY)
+    query.awaitTermination()
+
+
 def stream_revenue_overview(
     spark: SparkSession,
     feed: str,
@@ -48,28 +53,31 @@ def stream_revenue_overview(
     state: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Daily site revenue overview over all order rows arrived so far."""
+    """Daily site revenue overview over all order rows arrived so far (stateful aggregation)."""
     folders = StreamState(state)
-    _run(spark, feed, "order_record", folders, "revenue_overview", max_files_per_trigger)
-    return metrics.revenue_overview_result(spark, folders, readers.load_members(spark, members_source))
+    orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
+    _run_totals(stateful.overview_totals(orders), folders, stateful.OVERVIEW_KEY)
+    return stateful.overview_result(spark, folders, readers.load_members(spark, members_source))
 
 
 def stream_store_revenue(
     spark: SparkSession, feed: str, state: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Daily revenue per store over all order rows arrived so far."""
+    """Daily revenue per store over all order rows arrived so far (stateful aggregation)."""
     folders = StreamState(state)
-    _run(spark, feed, "order_record", folders, "store_revenue", max_files_per_trigger)
-    return metrics.store_revenue_result(spark, folders)
+    orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
+    _run_totals(stateful.store_totals(orders), folders, stateful.STORE_KEY)
+    return stateful.current(spark, folders, stateful.STORE_KEY)
 
 
 def stream_hourly_revenue(
     spark: SparkSession, feed: str, state: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Member revenue and orders per day, site and hour over all rows arrived so far."""
+    """Member revenue and orders per day, site and hour so far (stateful aggregation)."""
     folders = StreamState(state)
-    _run(spark, feed, "order_record", folders, "hourly_revenue", max_files_per_trigger)
-    return metrics.hourly_revenue_result(spark, folders)
+    orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
+    _run_totals(stateful.hourly_totals(orders), folders, stateful.HOURLY_KEY)
+    return stateful.current(spark, folders, stateful.HOURLY_KEY)
 
 
 def stream_product_sales(

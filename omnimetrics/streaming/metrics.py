@@ -1,8 +1,12 @@
-"""Continuously maintained versions of the revenue, product and interval metrics.
-
-Each metric has an increment function (the exact contribution of one
-micro-batch, see :mod:`omnimetrics.streaming.increments`) and a result
-reader that turns the increments into the same rows as the batch metric.
+"""Continuously maintained product sales, bought-together pairs and repurchase intervals.
+
+These need earlier rows (distinct counts, baskets, previous orders), which
+Spark's streaming aggregation cannot express, so each has an increment
+function (the exact contribution of one micro-batch, see
+:mod:`omnimetrics.streaming.increments`) and a result reader that turns the
+increments into the same rows as the batch metric.  The additive revenue
+metrics use Spark's stateful aggregation instead
+(:mod:`omnimetrics.streaming.stateful`).
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnimetrics.functions.expressions import zero_if_null
-from omnimetrics.operators import baskets, members, revenue
+from omnimetrics.operators import baskets, members
 from omnimetrics.streaming.increments import BATCH, StreamState, batch_days, read_increments, summed
 
 MONEY_SUM = "decimal(28,2)"
@@ -32,44 +36,6 @@ def _sum_fold(keys: list[str], sums: dict[str, str]):
     return fold
 
 
-OVERVIEW_SUMS = {
-    "member_revenue": MONEY_SUM,
-    "member_orders": COUNT,
-    "not_member_revenue": MONEY_SUM,
-    "not_member_orders": COUNT,
-}
-
-
-# Revenue: sums and row counts are additive, so a batch's increment is its own aggregate.
-
-
-def revenue_overview_increment(batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int) -> DataFrame:
-    return revenue.site_day_measures(batch)
-
-
-def revenue_overview_result(spark: SparkSession, state: StreamState, members_df: DataFrame) -> DataFrame:
-    measures = summed(read_increments(spark, state), revenue.SITE_DAY, OVERVIEW_SUMS)
-    return revenue.overview_from_measures(measures, members_df)
-
-
-def store_revenue_increment(batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int) -> DataFrame:
-    return revenue.store_revenue(batch)
-
-
-def store_revenue_result(spark: SparkSession, state: StreamState) -> DataFrame:
-    return summed(read_increments(spark, state), ["date", "store_id"], {"revenue": MONEY_SUM})
-
-
-def hourly_revenue_increment(batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int) -> DataFrame:
-    return revenue.hourly_revenue(batch)
-
-
-def hourly_revenue_result(spark: SparkSession, state: StreamState) -> DataFrame:
-    return summed(
-        read_increments(spark, state),
-        ["date", "website_name", "hour"],
-        {"revenue": MONEY_SUM, "orders": COUNT},
-    )
 
 
 # Product sales: distinct orders and buyers count only ids not already seen
@@ -209,9 +175,6 @@ def member_order_interval_result(spark: SparkSession, state: StreamState) -> Dat
 
 
 INCREMENTS = {
-    "revenue_overview": revenue_overview_increment,
-    "store_revenue": store_revenue_increment,
-    "hourly_revenue": hourly_revenue_increment,
     "product_sales": product_sales_increment,
     "product_concurrent": product_concurrent_increment,
     "member_order_interval": member_order_interval_increment,
@@ -219,11 +182,6 @@ INCREMENTS = {
 
 
 FOLDS = {
-    "revenue_overview": _sum_fold(revenue.SITE_DAY, OVERVIEW_SUMS),
-    "store_revenue": _sum_fold(["date", "store_id"], {"revenue": MONEY_SUM}),
-    "hourly_revenue": _sum_fold(
-        ["date", "website_name", "hour"], {"revenue": MONEY_SUM, "orders": COUNT}
-    ),
     "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
     "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
     "member_order_interval": _newest_per_member_day,

@@ -1,0 +1,126 @@
+"""Additive metrics kept current by Spark's stateful streaming aggregation.
+
+Sums and row counts per key are maintained in Spark's state store.  The
+event time is the order day; rows load at most 120 days after their day, so
+a watermark 130 days behind the newest day seen accepts every row while
+letting Spark drop the state of days that can no longer change.  In update
+mode each micro-batch emits the current totals of the keys it changed; they
+are written under the batch id (a replayed batch rewrites the same folder)
+and a key's newest row is its current value.  Every few batches the rows are
+folded into a snapshot (see :mod:`omnimetrics.streaming.increments`).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from omnimetrics.functions.aggregates import order_count, revenue_sum
+from omnimetrics.functions.expressions import all_not_null, hour_of_day, is_store
+from omnimetrics.operators import revenue
+from omnimetrics.plans import sinks
+from omnimetrics.streaming.increments import BATCH, StreamState, compact, read_increments
+
+# Rows load at most 120 days after their order day; ten days of margin.
+ACCEPTED_LATENESS = "130 days"
+EVENT_TIME = "event_time"
+
+
+def with_event_time(stream: DataFrame, lateness: str = ACCEPTED_LATENESS) -> DataFrame:
+    return stream.withColumn(EVENT_TIME, F.col("date").cast("timestamp")).withWatermark(
+        EVENT_TIME, lateness
+    )
+
+
+def newest_per_key(keys: list[str]):
+    """Fold: for each key, the row of the newest batch that emitted it."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(newest, [*keys, BATCH], "left_semi")
+
+    return fold
+
+
+def start_updates(
+    totals: DataFrame,
+    state: StreamState,
+    keys: list[str],
+    available_now: bool = True,
+    processing_time: str | None = None,
+    compact_every: int = 0,
+) -> StreamingQuery:
+    """Write the changed totals of each micro-batch; returns the running query."""
+    spark = totals.sparkSession
+    sinks.ensure_store(spark, state.snapshot)
+    fold = newest_per_key(keys)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.drop(EVENT_TIME).write.mode("overwrite").parquet(f"{state.increments}/{BATCH}={batch_id}")
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact(spark, state, fold, batch_id)
+
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", state.checkpoint)
+    )
+    if processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current(spark: SparkSession, state: StreamState, keys: list[str]) -> DataFrame:
+    """The current totals: each key's newest row."""
+    return newest_per_key(keys)(read_increments(spark, state)).drop(BATCH)
+
+
+# The streams of totals.
+
+OVERVIEW_KEY = ["date", "website_name"]
+STORE_KEY = ["date", "store_id"]
+HOURLY_KEY = ["date", "website_name", "hour"]
+
+
+def overview_totals(orders: DataFrame, lateness: str = ACCEPTED_LATENESS) -> DataFrame:
+    """Member and non-member revenue and orders per (date, site) of an order stream."""
+    member = F.col("is_member")
+    return (
+        with_event_time(orders, lateness)
+        .where(all_not_null(OVERVIEW_KEY) & member.isNotNull())
+        .groupBy(EVENT_TIME, *OVERVIEW_KEY)
+        .agg(
+            revenue_sum(member).alias("member_revenue"),
+            order_count(member).alias("member_orders"),
+            revenue_sum(~member).alias("not_member_revenue"),
+            order_count(~member).alias("not_member_orders"),
+        )
+    )
+
+
+def store_totals(orders: DataFrame, lateness: str = ACCEPTED_LATENESS) -> DataFrame:
+    """Revenue per (date, store) of an order stream."""
+    return (
+        with_event_time(orders, lateness)
+        .where(is_store() & F.col("source").isNotNull())
+        .groupBy(EVENT_TIME, "date", F.col("source").alias("store_id"))
+        .agg(revenue_sum().alias("revenue"))
+    )
+
+
+def hourly_totals(orders: DataFrame, lateness: str = ACCEPTED_LATENESS) -> DataFrame:
+    """Member revenue and orders per (date, site, hour) of an order stream."""
+    hour = hour_of_day()
+    return (
+        with_event_time(orders, lateness)
+        .where(F.col("is_member") & F.col("website_name").isNotNull() & hour.isNotNull())
+        .groupBy(EVENT_TIME, "date", "website_name", hour.alias("hour"))
+        .agg(revenue_sum().alias("revenue"), order_count().alias("orders"))
+    )
+
+
+def overview_result(spark: SparkSession, state: StreamState, members_df: DataFrame) -> DataFrame:
+    return revenue.overview_from_measures(current(spark, state, OVERVIEW_KEY), members_df)

@@ -73,3 +73,14 @@ def test_incremental_runs_match_full_recomputation(spark, scratch, odd):
     incremental.initial_product_sales(spark, sales_store, lines.where(F.col("updated_at") <= line_cutoff))
     sales = incremental.update_product_sales(spark, sales_store, lines)
     assert diff(sales, odd, result_sql("product_sales")) is None
+
+
+def test_stateful_totals_survive_restart(spark, scratch, odd):
+    feed, state = f"{scratch}/stores", f"{scratch}/store_state"
+    slices = list(_slices(readers.load_orders(spark, odd), 4))
+    for part in slices[:3]:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    stream_jobs.stream_store_revenue(spark, feed, state)
+    slices[3].coalesce(1).write.mode("append").parquet(feed)
+    final = stream_jobs.stream_store_revenue(spark, feed, state)
+    assert diff(final, odd, result_sql("store_revenue")) is None
