@@ -5,12 +5,11 @@ from __future__ import annotations
 import pytest
 
 from omnimetrics import jobs
+from omnimetrics.__main__ import metric_names
 
-BATCH_METRICS = [
-    "revenue_overview", "region_revenue", "source_revenue", "store_revenue", "hourly_revenue_store",
-    "hourly_revenue", "member_revenue_info", "member_order_interval", "daily_members",
-    "product_sales", "brand_concurrent", "product_group", "order_baskets", "pair_association",
-]
+WHOLE_RUNS = {"refresh_all", "dimension_fanout", "overwrite_roundtrip", "late_order_quarantine",
+              "frequent_product_sets"}
+BATCH_METRICS = [name for name in metric_names() if name not in WHOLE_RUNS]
 
 
 def _plan(df) -> str:

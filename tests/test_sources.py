@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from omnimetrics.operators import revenue
 from omnimetrics.sources import readers
 
 
@@ -43,3 +44,12 @@ def test_invalid_items_are_rejected(bad):
 def test_valid_items_are_distinct_in_order():
     columns = ["product_id", "brand_id", "category_id", "business_id"]
     assert readers.check_items(["brand", "product", "brand"], columns) == ["brand", "product"]
+
+
+def test_catalog_tables_read_like_parquet(spark, small):
+    for table in ["order_record", "member_info"]:
+        spark.read.parquet(f"{small}/{table}.parquet").createOrReplaceGlobalTempView(table)
+    catalog = readers.SourceLocation(catalog_prefix="global_temp")
+    from_catalog = revenue.revenue_overview(readers.load_orders(spark, catalog), readers.load_members(spark, catalog))
+    from_files = revenue.revenue_overview(readers.load_orders(spark, small), readers.load_members(spark, small))
+    assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_files.collect()))
