@@ -130,6 +130,10 @@ def member_purchase_summary(spark: SparkSession, source: Source) -> DataFrame:
     return members.member_purchase_summary(_orders(spark, source))
 
 
+def member_rfm_segments(spark: SparkSession, source: Source) -> DataFrame:
+    return members.member_rfm_segments(_orders(spark, source))
+
+
 def member_first_purchase(spark: SparkSession, source: Source) -> DataFrame:
     return members.member_first_purchase(_orders(spark, source), _members(spark, source))
 

@@ -359,3 +359,64 @@ def channel_overlap_members(orders: DataFrame) -> DataFrame:
         F.count(F.when(store & ~on, 1)).alias("offline_only"),
         F.count(F.when(on & store, 1)).alias("both"),
     )
+
+
+# Quintile cut points for the recency, frequency and monetary scores.
+SCORE_CUTS = [0.2, 0.4, 0.6, 0.8]
+
+
+def _score(value: F.Column, cuts: list[float], higher_is_better: bool = True) -> F.Column:
+    """1 to 5: one plus the number of cut points the value is better than."""
+    beaten = [
+        F.when(value > F.lit(c) if higher_is_better else value < F.lit(c), 1).otherwise(0)
+        for c in cuts
+    ]
+    total = F.lit(1)
+    for b in beaten:
+        total = total + b
+    return total.cast("int")
+
+
+def member_rfm_measures(orders: DataFrame) -> DataFrame:
+    """Per buying member: days since the last order (to the newest order day), orders and spend.
+
+    Repeated order rows are load copies, so each order counts once: rows are
+    first reduced to one per (member, order).  NULL revenue counts as 0.
+    """
+    per_order = (
+        member_orders(orders)
+        .where(F.col("member_id").isNotNull())
+        .groupBy("member_id", "order_id")
+        .agg(F.max("date").alias("date"), F.max("revenue").alias("revenue"))
+    )
+    newest = per_order.select(F.max("date")).first()[0]
+    return per_order.groupBy("member_id").agg(
+        F.datediff(F.lit(newest).cast("date"), F.max("date")).alias("recency_days"),
+        F.count(F.lit(1)).alias("orders"),
+        zero_if_null(F.sum("revenue")).alias("revenue"),
+    )
+
+
+def member_rfm_segments(orders: DataFrame, relative_error: float = 0.001) -> DataFrame:
+    """Recency, frequency and monetary scores (1 to 5, 5 best) of every buying member.
+
+    Cut points are the 20/40/60/80% quantiles of each measure over members,
+    from Spark's distributed quantile summary (``relative_error`` 0 makes them
+    exact); only the twelve cut points reach the driver.  ``rfm`` joins the
+    three scores, such as '545'.
+    """
+    measures = member_rfm_measures(orders)
+    cuts = measures.approxQuantile(["recency_days", "orders", "revenue"], SCORE_CUTS, relative_error)
+    recency_cuts, order_cuts, revenue_cuts = cuts
+    scored = measures.select(
+        "member_id",
+        "recency_days",
+        "orders",
+        "revenue",
+        _score(F.col("recency_days"), recency_cuts, higher_is_better=False).alias("r_score"),
+        _score(F.col("orders"), order_cuts).alias("f_score"),
+        _score(F.col("revenue").cast("double"), revenue_cuts).alias("m_score"),
+    )
+    return scored.withColumn(
+        "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
+    )

@@ -183,3 +183,29 @@ def test_unknown_key_and_kind_fail(spark, small):
 
     with pytest.raises(ValueError):
         revenue_measures(orders, ["date"], kind="median")
+
+
+def test_rfm_scores_match_brute_force(spark, small):
+    orders = readers.load_orders(spark, small)
+    scored = {r["member_id"]: r for r in members.member_rfm_segments(orders, 0.0).collect()}
+    measures = members.member_rfm_measures(orders)
+    cuts = measures.approxQuantile(["recency_days", "orders", "revenue"], members.SCORE_CUTS, 0.0)
+    raw = readers.load_orders(spark, small).where("is_member AND member_id IS NOT NULL").collect()
+    newest = max(r["date"] for r in raw)
+    per_order = {}
+    for r in raw:
+        per_order[(r["member_id"], r["order_id"])] = (r["date"], r["revenue"] or 0)
+    brute = {}
+    for (member, _), (day, revenue) in per_order.items():
+        last, count, total = brute.get(member, (day, 0, 0))
+        brute[member] = (max(last, day), count + 1, total + revenue)
+    assert set(brute) == set(scored)
+    for member, (last, count, total) in brute.items():
+        recency = (newest - last).days
+        r = 1 + sum(recency < c for c in cuts[0])
+        f = 1 + sum(count > c for c in cuts[1])
+        m = 1 + sum(float(total) > c for c in cuts[2])
+        row = scored[member]
+        assert (row["recency_days"], row["orders"], row["revenue"]) == (recency, count, total)
+        assert (row["r_score"], row["f_score"], row["m_score"]) == (r, f, m)
+        assert row["rfm"] == f"{r}{f}{m}"
