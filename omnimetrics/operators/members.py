@@ -105,13 +105,42 @@ def active_day_index(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return member_days, site_days
 
 
-def intervals_from_index(rows: DataFrame, member_days: DataFrame, site_days: DataFrame) -> DataFrame:
+# Copies of one row beyond this many are re-created in chunks spread over tasks.
+COPY_CHUNK = 100_000
+
+
+def _expand_copies(located: DataFrame, chunk: int) -> DataFrame:
+    """One row per copy, with ``copy`` numbering the copies of each distinct row from 1.
+
+    Ordinary rows are expanded where they are.  A row repeated more than
+    ``chunk`` times is cut into chunks that are spread over tasks first, so no
+    single task re-creates a huge group of copies.  The split filters are
+    pushed below the joins, so the second branch only touches those rows.
+    """
+    copies = F.col("copies")
+    ordinary = located.where(copies <= chunk).select(
+        "*", F.explode(F.sequence(F.lit(1), copies)).alias("copy")
+    )
+    starts = located.where(copies > chunk).select(
+        "*", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))).alias("start")
+    )
+    spread = starts.repartition("order_id", "start").select(
+        *located.columns,
+        F.explode(F.sequence(F.col("start"), F.least(F.col("start") + (chunk - 1), copies))).alias("copy"),
+    )
+    return ordinary.unionByName(spread)
+
+
+def intervals_from_index(
+    rows: DataFrame, member_days: DataFrame, site_days: DataFrame, chunk: int = COPY_CHUNK
+) -> DataFrame:
     """Intervals of ``rows`` given the active-day index of their members.
 
     Only the first row of a member's day (smallest order id, first copy) can
     have a gap: the days since the previous active day.  Every later row of
     that day, a repeated copy included, gets 0.  Repeated rows are counted
-    once and expanded at the end.
+    once (partial aggregation collapses them before any shuffle) and
+    re-created at the end.
     """
     distinct = rows.groupBy(*INTERVAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     located = distinct.join(
@@ -121,8 +150,7 @@ def intervals_from_index(rows: DataFrame, member_days: DataFrame, site_days: Dat
         ["member_id", "website_name", "date"],
         "left",
     )
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    expanded = located.select("*", copy)
+    expanded = _expand_copies(located, chunk)
 
     def gap(first: str, previous: str):
         leading = (F.col("order_id") == F.col(first)) & (F.col("copy") == 1)
@@ -139,7 +167,7 @@ def intervals_from_index(rows: DataFrame, member_days: DataFrame, site_days: Dat
     )
 
 
-def member_order_interval(orders: DataFrame) -> DataFrame:
+def member_order_interval(orders: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Days since the member's previous order, overall and on the same site.
 
     Rows are ordered by date, then order_id, within a member.  The gap of a
@@ -149,7 +177,7 @@ def member_order_interval(orders: DataFrame) -> DataFrame:
     """
     rows = member_orders(orders).select(*INTERVAL_COLUMNS)
     member_days, site_days = active_day_index(rows)
-    return intervals_from_index(rows, member_days, site_days)
+    return intervals_from_index(rows, member_days, site_days, chunk)
 
 
 def repurchase_interval_histogram(intervals: DataFrame) -> DataFrame:

@@ -209,3 +209,12 @@ def test_rfm_scores_match_brute_force(spark, small):
         assert (row["recency_days"], row["orders"], row["revenue"]) == (recency, count, total)
         assert (row["r_score"], row["f_score"], row["m_score"]) == (r, f, m)
         assert row["rfm"] == f"{r}{f}{m}"
+
+
+def test_interval_copies_spread_in_chunks_give_same_rows(spark, odd):
+    orders = readers.load_orders(spark, odd)
+    heavy = orders.where("order_id % 7 = 0")
+    many = orders.unionByName(heavy).unionByName(heavy).unionByName(heavy)
+    plain = rows(members.member_order_interval(many))
+    chunked = rows(members.member_order_interval(many, chunk=2))
+    assert plain == chunked
