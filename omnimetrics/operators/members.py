@@ -445,6 +445,5 @@ def member_rfm_segments(orders: DataFrame, relative_error: float = 0.001) -> Dat
         _score(F.col("orders"), order_cuts).alias("f_score"),
         _score(F.col("revenue").cast("double"), revenue_cuts).alias("m_score"),
     )
-    return scored.withColumn(
-        "rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
-    )
+    scores = [F.col(name).cast("string") for name in ("r_score", "f_score", "m_score")]
+    return scored.withColumn("rfm", F.concat(*scores))

@@ -49,7 +49,9 @@ def _earlier_on_days(earlier: Callable[[], DataFrame], days: list) -> DataFrame:
     return earlier().where(F.col("date").isin(days))
 
 
-def product_sales_increment(batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int) -> DataFrame:
+def product_sales_increment(
+    batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
+) -> DataFrame:
     days = batch_days(batch)
     current = baskets.with_channel(batch).where(F.col("product_id").isNotNull())
     before = baskets.with_channel(_earlier_on_days(earlier, days)).where(F.col("product_id").isNotNull())
@@ -88,7 +90,9 @@ def product_sales_result(spark: SparkSession, state: StreamState) -> DataFrame:
 # basket did not hold before are counted.
 
 
-def product_concurrent_increment(batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int) -> DataFrame:
+def product_concurrent_increment(
+    batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
+) -> DataFrame:
     days = batch_days(batch)
     added = baskets.basket_items(batch, "product")
     touched = added.select(*baskets.BASKET).distinct()
