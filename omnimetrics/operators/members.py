@@ -76,35 +76,52 @@ def age_bands(orders: DataFrame, members: DataFrame) -> DataFrame:
 INTERVAL_COLUMNS = ["order_id", "date", "website_name", "member_id"]
 
 
-def active_day_index(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct active days per member and per (member, site), with their neighbours.
+def site_day_firsts(rows: DataFrame) -> DataFrame:
+    """One row per (member, site, day) with the day's smallest order id on that site.
+
+    The site may be NULL (such rows still count for the member's own days).
+    Partial aggregation collapses a heavy buyer's orders before the shuffle.
+    """
+    return (
+        rows.where(F.col("member_id").isNotNull())
+        .groupBy("member_id", "website_name", "date")
+        .agg(F.min("order_id").alias("first_order"))
+    )
+
+
+def day_index(firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Active days per member and per (member, site), with their neighbours.
 
     ``member_days``: member_id, date, first_all (smallest order id that day),
     previous_all and next_all (the member's neighbouring active days).
     ``site_days``: the same per (member_id, website_name) with first_site,
-    previous_site and next_site.  Rows are reduced to one per active day
-    before the ordered window, so a window partition is bounded by the
-    calendar, whatever the member's order volume.
+    previous_site and next_site.  The input holds one row per member, site
+    and day, so a window partition is bounded by the calendar whatever the
+    member's order volume.
     """
-    known = rows.where(F.col("member_id").isNotNull())
     by_member = Window.partitionBy("member_id").orderBy("date")
     member_days = (
-        known.groupBy("member_id", "date")
-        .agg(F.min("order_id").alias("first_all"))
+        firsts.groupBy("member_id", "date")
+        .agg(F.min("first_order").alias("first_all"))
         .withColumn("previous_all", F.lag("date").over(by_member))
         .withColumn("next_all", F.lead("date").over(by_member))
     )
     by_site = Window.partitionBy("member_id", "website_name").orderBy("date")
     site_days = (
-        known.where(F.col("website_name").isNotNull())
+        firsts.where(F.col("website_name").isNotNull())
         .groupBy("member_id", "website_name", "date")
-        .agg(F.min("order_id").alias("first_site"))
+        .agg(F.min("first_order").alias("first_site"))
         .withColumn("previous_site", F.lag("date").over(by_site))
         .withColumn("next_site", F.lead("date").over(by_site))
     )
     return member_days, site_days
 
 
+def active_day_index(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The active-day index (see :func:`day_index`) of order rows."""
+    return day_index(site_day_firsts(rows))
+
+
 # Copies of one row beyond this many are re-created in chunks spread over tasks.
 COPY_CHUNK = 100_000
 

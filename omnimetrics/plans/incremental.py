@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from omnimetrics.operators import baskets, revenue
 from omnimetrics.plans import sinks
 from omnimetrics.streaming import metrics
+from omnimetrics.streaming.increments import FixedHistory
 
 CUTOFF_TABLE = "cutoff"
 
@@ -111,7 +112,7 @@ def update_product_sales(spark: SparkSession, store: str, lines: DataFrame) -> D
     cutoff = stored_cutoff(spark, store)
     fresh = loaded_after(lines, cutoff)
     earlier = lines.where(F.col("updated_at") <= cutoff)
-    delta = metrics.product_sales_increment(fresh, lambda: earlier, 0)
+    delta = metrics.product_sales_increment(fresh, FixedHistory(earlier), 0)
     stored = sinks.read_current(spark, store, "product_sales")
     merged = _merge_sums(
         stored,

@@ -85,13 +85,40 @@ def read_feed(
     )
 
 
-# An increment function receives the micro-batch rows, the rows landed by
-# earlier batches (a reader, so unused history is never scanned) and the id.
-IncrementFn = Callable[[DataFrame, Callable[[], DataFrame], int], DataFrame]
+class History:
+    """What earlier micro-batches wrote, read only when an increment asks for it."""
 
+    def __init__(self, spark: SparkSession, state: StreamState, batch_id: int):
+        self._spark, self._state, self._batch_id = spark, state, batch_id
 
-def _landed_before(spark: SparkSession, state: StreamState, batch_id: int) -> DataFrame:
-    return spark.read.parquet(state.landed).where(F.col(BATCH) < batch_id).drop(BATCH)
+    def landed(self) -> DataFrame:
+        """Source rows landed by earlier batches."""
+        rows = self._spark.read.parquet(self._state.landed)
+        return rows.where(F.col(BATCH) < self._batch_id).drop(BATCH)
+
+    def log(self, name: str) -> DataFrame:
+        """A side log (see :func:`start`) up to and including the current batch."""
+        rows = self._spark.read.parquet(f"{self._state.root.rstrip('/')}/{name}")
+        return rows.where(F.col(BATCH) <= self._batch_id).drop(BATCH)
+
+
+class FixedHistory:
+    """Earlier rows given as a DataFrame, for increments computed outside a stream."""
+
+    def __init__(self, earlier: DataFrame):
+        self._earlier = earlier
+
+    def landed(self) -> DataFrame:
+        return self._earlier
+
+
+# An increment function receives the micro-batch rows, the history of earlier
+# batches and the batch id, and returns the batch's contribution.
+IncrementFn = Callable[[DataFrame, History, int], DataFrame]
+
+# A side log keeps a compact per-batch summary (for example one row per
+# member and day) that later increments read instead of the landed rows.
+SideLogFn = Callable[[DataFrame], DataFrame]
 
 
 def start(
@@ -102,11 +129,14 @@ def start(
     processing_time: str | None = None,
     fold: FoldFn | None = None,
     compact_every: int = 0,
+    side_logs: dict[str, SideLogFn] | None = None,
 ) -> StreamingQuery:
     """Start maintaining a metric from ``stream``; returns the running query.
 
     With ``fold`` and ``compact_every`` > 0, every that many batches the
-    increments are folded into a snapshot (see :func:`compact`).
+    increments are folded into a snapshot (see :func:`compact`).  Each side
+    log is written under ``{state}/{name}/batch_id={id}`` before the increment
+    is computed.
     """
     spark = stream.sparkSession
     sinks.ensure_store(spark, state.snapshot)
@@ -115,7 +145,11 @@ def start(
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows.write.mode("overwrite").parquet(f"{state.landed}/{BATCH}={batch_id}")
-            contribution = increment(rows, lambda: _landed_before(spark, state, batch_id), batch_id)
+            for name, summary in (side_logs or {}).items():
+                summary(rows).write.mode("overwrite").parquet(
+                    f"{state.root.rstrip('/')}/{name}/{BATCH}={batch_id}"
+                )
+            contribution = increment(rows, History(spark, state, batch_id), batch_id)
             contribution.write.mode("overwrite").parquet(f"{state.increments}/{BATCH}={batch_id}")
         finally:
             rows.unpersist()

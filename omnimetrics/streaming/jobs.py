@@ -35,6 +35,7 @@ def _run(
         metrics.INCREMENTS[name],
         fold=metrics.FOLDS[name],
         compact_every=COMPACT_EVERY,
+        side_logs=metrics.SIDE_LOGS.get(name),
     )
     query.awaitTermination()
     if query.exception() is not None:

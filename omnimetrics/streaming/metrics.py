@@ -11,14 +11,20 @@ metrics use Spark's stateful aggregation instead
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnimetrics.functions.expressions import zero_if_null
 from omnimetrics.operators import baskets, members
-from omnimetrics.streaming.increments import BATCH, StreamState, batch_days, read_increments, summed
+from omnimetrics.streaming.increments import (
+    BATCH,
+    History,
+    StreamState,
+    batch_days,
+    read_increments,
+    summed,
+)
 
 MONEY_SUM = "decimal(28,2)"
 COUNT = "bigint"
@@ -44,17 +50,15 @@ def _sum_fold(keys: list[str], sums: dict[str, str]):
 SALES_KEY = ["date", "is_online", "product_id"]
 
 
-def _earlier_on_days(earlier: Callable[[], DataFrame], days: list) -> DataFrame:
+def _earlier_on_days(history: History, days: list) -> DataFrame:
     # The day list is pushed into the Parquet scan, so only those days are read.
-    return earlier().where(F.col("date").isin(days))
+    return history.landed().where(F.col("date").isin(days))
 
 
-def product_sales_increment(
-    batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
-) -> DataFrame:
+def product_sales_increment(batch: DataFrame, history: History, batch_id: int) -> DataFrame:
     days = batch_days(batch)
     current = baskets.with_channel(batch).where(F.col("product_id").isNotNull())
-    before = baskets.with_channel(_earlier_on_days(earlier, days)).where(F.col("product_id").isNotNull())
+    before = baskets.with_channel(_earlier_on_days(history, days)).where(F.col("product_id").isNotNull())
 
     def new_ids(column: str, name: str) -> DataFrame:
         fresh = current.where(F.col(column).isNotNull()).select(*SALES_KEY, column).distinct()
@@ -90,13 +94,11 @@ def product_sales_result(spark: SparkSession, state: StreamState) -> DataFrame:
 # basket did not hold before are counted.
 
 
-def product_concurrent_increment(
-    batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
-) -> DataFrame:
+def product_concurrent_increment(batch: DataFrame, history: History, batch_id: int) -> DataFrame:
     days = batch_days(batch)
     added = baskets.basket_items(batch, "product")
     touched = added.select(*baskets.BASKET).distinct()
-    before = baskets.basket_items(_earlier_on_days(earlier, days), "product").join(
+    before = baskets.basket_items(_earlier_on_days(history, days), "product").join(
         touched, baskets.BASKET, "left_semi"
     )
     after = before.unionByName(added).distinct()
@@ -127,25 +129,26 @@ def product_concurrent_result(spark: SparkSession, state: StreamState) -> DataFr
 
 # Repurchase intervals: a late order changes only rows of its own member-day
 # and the first row of the member's next active day (overall and on its site).
-# Those member-days are re-emitted with gaps taken from the members' index of
-# active days, and replace their earlier rows.
+# Each batch logs one row per (member, site, day) with its first order; the
+# touched members' active-day index is built from that log, so a heavy buyer
+# costs at most one row per site and day.  Only the affected member-days are
+# read back from the landed rows, re-computed and emitted; they replace their
+# earlier rows.
 
 DAY_KEY = ["member_id", "date"]
+DAY_LOG = "member_days"
 
 
-def member_order_interval_increment(
-    batch: DataFrame, earlier: Callable[[], DataFrame], batch_id: int
-) -> DataFrame:
+def member_day_summary(batch: DataFrame) -> DataFrame:
+    return members.site_day_firsts(members.member_orders(batch))
+
+
+def member_order_interval_increment(batch: DataFrame, history: History, batch_id: int) -> DataFrame:
     new = members.member_orders(batch).select(*members.INTERVAL_COLUMNS)
     known = new.where(F.col("member_id").isNotNull())
     touched = known.select("member_id").distinct()
-    history = (
-        members.member_orders(earlier())
-        .select(*members.INTERVAL_COLUMNS)
-        .join(touched, "member_id", "left_semi")
-        .unionByName(known)
-    )
-    member_days, site_days = members.active_day_index(history)
+    firsts = history.log(DAY_LOG).join(touched, "member_id", "left_semi")
+    member_days, site_days = members.day_index(firsts)
     arrived = known.select("member_id", "website_name", "date").distinct()
     following_day = arrived.join(member_days, DAY_KEY).select("member_id", F.col("next_all").alias("date"))
     following_site_day = arrived.join(site_days, ["member_id", "website_name", "date"]).select(
@@ -158,7 +161,9 @@ def member_order_interval_increment(
         .where(F.col("date").isNotNull())
         .distinct()
     )
-    rows = history.join(affected, DAY_KEY, "left_semi")
+    days = batch_days(affected)
+    earlier = members.member_orders(_earlier_on_days(history, days)).select(*members.INTERVAL_COLUMNS)
+    rows = earlier.unionByName(known).join(affected, DAY_KEY, "left_semi")
     recomputed = members.intervals_from_index(rows, member_days, site_days)
     anonymous = members.member_order_interval(batch.where(F.col("member_id").isNull()))
     return recomputed.unionByName(anonymous)
@@ -185,6 +190,10 @@ INCREMENTS = {
 }
 
 
+SIDE_LOGS = {
+    "member_order_interval": {DAY_LOG: member_day_summary},
+}
+
 FOLDS = {
     "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
     "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
