@@ -64,6 +64,12 @@ class StreamState:
     def snapshot(self) -> str:
         return f"{self.root.rstrip('/')}/snapshot"
 
+    def side(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def side_snapshot(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}_snapshot"
+
 
 def with_load_time(schema: T.StructType) -> T.StructType:
     return T.StructType(
@@ -98,7 +104,7 @@ class History:
 
     def log(self, name: str) -> DataFrame:
         """A side log (see :func:`start`) up to and including the current batch."""
-        rows = self._spark.read.parquet(f"{self._state.root.rstrip('/')}/{name}")
+        rows = _read_folded(self._spark, self._state.side(name), self._state.side_snapshot(name))
         return rows.where(F.col(BATCH) <= self._batch_id).drop(BATCH)
 
 
@@ -130,31 +136,37 @@ def start(
     fold: FoldFn | None = None,
     compact_every: int = 0,
     side_logs: dict[str, SideLogFn] | None = None,
+    side_log_folds: dict[str, FoldFn] | None = None,
 ) -> StreamingQuery:
     """Start maintaining a metric from ``stream``; returns the running query.
 
     With ``fold`` and ``compact_every`` > 0, every that many batches the
-    increments are folded into a snapshot (see :func:`compact`).  Each side
-    log is written under ``{state}/{name}/batch_id={id}`` before the increment
-    is computed.
+    increments are folded into a snapshot (see :func:`compact`), and so are
+    the side logs that have a fold in ``side_log_folds``.  Each side log is
+    written under ``{state}/{name}/batch_id={id}`` before the increment is
+    computed.
     """
     spark = stream.sparkSession
     sinks.ensure_store(spark, state.snapshot)
+    for name in side_logs or {}:
+        sinks.ensure_store(spark, state.side_snapshot(name))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows.write.mode("overwrite").parquet(f"{state.landed}/{BATCH}={batch_id}")
             for name, summary in (side_logs or {}).items():
-                summary(rows).write.mode("overwrite").parquet(
-                    f"{state.root.rstrip('/')}/{name}/{BATCH}={batch_id}"
-                )
+                summary(rows).write.mode("overwrite").parquet(f"{state.side(name)}/{BATCH}={batch_id}")
             contribution = increment(rows, History(spark, state, batch_id), batch_id)
             contribution.write.mode("overwrite").parquet(f"{state.increments}/{BATCH}={batch_id}")
         finally:
             rows.unpersist()
         if fold is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
             compact(spark, state, fold, batch_id)
+            for name, side_fold in (side_log_folds or {}).items():
+                _fold_into_snapshot(
+                    spark, state.side(name), state.side_snapshot(name), side_fold, batch_id
+                )
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", state.checkpoint)
     if processing_time is not None:
@@ -164,25 +176,36 @@ def start(
     return writer.start()
 
 
-def _snapshot(spark: SparkSession, state: StreamState) -> tuple[DataFrame, int] | None:
+def _snapshot(spark: SparkSession, store: str) -> tuple[DataFrame, int] | None:
     try:
-        upto = sinks.read_current(spark, state.snapshot, "upto").first()
+        upto = sinks.read_current(spark, store, "upto").first()
     except FileNotFoundError:
         return None
-    return sinks.read_current(spark, state.snapshot, "rows"), upto[BATCH]
+    return sinks.read_current(spark, store, "rows"), upto[BATCH]
 
 
-def read_increments(spark: SparkSession, state: StreamState) -> DataFrame:
-    """All increments so far: the newest snapshot plus the increments after it."""
-    increments = spark.read.parquet(state.increments)
-    snapshot = _snapshot(spark, state)
+def _read_folded(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Rows of a per-batch folder: the newest snapshot plus the batches after it."""
+    written = spark.read.parquet(folder)
+    snapshot = _snapshot(spark, store)
     if snapshot is None:
-        return increments
+        return written
     rows, upto = snapshot
-    newer = increments.where(F.col(BATCH) > upto)
+    newer = written.where(F.col(BATCH) > upto)
     return rows.select(*newer.columns).unionByName(newer)
 
 
+def _fold_into_snapshot(spark: SparkSession, folder: str, store: str, fold: FoldFn, upto: int) -> None:
+    folded = fold(_read_folded(spark, folder, store).where(F.col(BATCH) <= upto))
+    bound = spark.createDataFrame([(upto,)], f"{BATCH} int")
+    sinks.write_run(spark, store, {"rows": folded, "upto": bound}, parallelism=2)
+
+
+def read_increments(spark: SparkSession, state: StreamState) -> DataFrame:
+    """All increments so far: the newest snapshot plus the increments after it."""
+    return _read_folded(spark, state.increments, state.snapshot)
+
+
 def compact(spark: SparkSession, state: StreamState, fold: FoldFn, upto: int) -> None:
     """Fold the increments up to batch ``upto`` into a new snapshot.
 
@@ -190,9 +213,7 @@ def compact(spark: SparkSession, state: StreamState, fold: FoldFn, upto: int) ->
     store, so readers switch to it only once it is complete; increments are
     left in place and simply skipped by readers from then on.
     """
-    folded = fold(read_increments(spark, state).where(F.col(BATCH) <= upto))
-    bound = spark.createDataFrame([(upto,)], f"{BATCH} int")
-    sinks.write_run(spark, state.snapshot, {"rows": folded, "upto": bound}, parallelism=2)
+    _fold_into_snapshot(spark, state.increments, state.snapshot, fold, upto)
 
 
 def batch_days(batch: DataFrame) -> list:

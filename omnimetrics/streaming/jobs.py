@@ -36,6 +36,7 @@ def _run(
         fold=metrics.FOLDS[name],
         compact_every=COMPACT_EVERY,
         side_logs=metrics.SIDE_LOGS.get(name),
+        side_log_folds=metrics.SIDE_LOG_FOLDS.get(name),
     )
     query.awaitTermination()
     if query.exception() is not None:

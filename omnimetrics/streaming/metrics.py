@@ -145,7 +145,17 @@ def member_day_summary(batch: DataFrame) -> DataFrame:
 
 def member_order_interval_increment(batch: DataFrame, history: History, batch_id: int) -> DataFrame:
     new = members.member_orders(batch).select(*members.INTERVAL_COLUMNS)
+    anonymous = new.where(F.col("member_id").isNull()).select(
+        "date",
+        "website_name",
+        "member_id",
+        F.lit(None).cast("int").alias("interval_all"),
+        F.lit(None).cast("int").alias("interval"),
+    )
     known = new.where(F.col("member_id").isNotNull())
+    oldest = known.select(F.min("date")).first()[0]
+    if oldest is None:
+        return anonymous
     touched = known.select("member_id").distinct()
     firsts = history.log(DAY_LOG).join(touched, "member_id", "left_semi")
     member_days, site_days = members.day_index(firsts)
@@ -161,11 +171,12 @@ def member_order_interval_increment(batch: DataFrame, history: History, batch_id
         .where(F.col("date").isNotNull())
         .distinct()
     )
-    days = batch_days(affected)
-    earlier = members.member_orders(_earlier_on_days(history, days)).select(*members.INTERVAL_COLUMNS)
+    # Affected days are never before the batch's oldest day; as a literal the
+    # bound is pushed into the scan of the landed rows.
+    recent = history.landed().where(F.col("date") >= F.lit(oldest))
+    earlier = members.member_orders(recent).select(*members.INTERVAL_COLUMNS)
     rows = earlier.unionByName(known).join(affected, DAY_KEY, "left_semi")
     recomputed = members.intervals_from_index(rows, member_days, site_days)
-    anonymous = members.member_order_interval(batch.where(F.col("member_id").isNull()))
     return recomputed.unionByName(anonymous)
 
 
@@ -194,6 +205,18 @@ SIDE_LOGS = {
     "member_order_interval": {DAY_LOG: member_day_summary},
 }
 
+
+def _first_orders(rows: DataFrame) -> DataFrame:
+    """Fold the member-day log: one row per (member, site, day) with its first order."""
+    return rows.groupBy("member_id", "website_name", "date").agg(
+        F.min("first_order").alias("first_order"), F.max(BATCH).alias(BATCH)
+    )
+
+
+SIDE_LOG_FOLDS = {
+    "member_order_interval": {DAY_LOG: _first_orders},
+}
+
 FOLDS = {
     "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
     "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
