@@ -90,3 +90,12 @@ def test_stopped_run_leaves_previous_run_current(spark, scratch):
     assert sinks.read_current(spark, store, "b").count() == 4
     sinks.write_run(spark, store, {"a": spark.range(7), "b": spark.range(8)})
     assert sinks.read_current(spark, store, "a").count() == 7
+
+
+def test_shuffle_partitions_for_sizes():
+    from omnimetrics.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(200 * 1024**2) == 1
+    assert shuffle_partitions_for(200 * 1024**2 + 1) == 2
+    assert shuffle_partitions_for(100 * 1024**4) == 512_000
