@@ -98,4 +98,4 @@ def test_shuffle_partitions_for_sizes():
     assert shuffle_partitions_for(0) == 1
     assert shuffle_partitions_for(200 * 1024**2) == 1
     assert shuffle_partitions_for(200 * 1024**2 + 1) == 2
-    assert shuffle_partitions_for(100 * 1024**4) == 512_000
+    assert shuffle_partitions_for(100 * 1024**4) == 524_288
