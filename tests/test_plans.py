@@ -27,3 +27,10 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.store_revenue(spark, small))
     assert "ReadSchema: struct<date:date,website_name:string,source:string,revenue:decimal(18,2)>" in plan
     assert "EqualTo(website_name,0)" in plan
+
+
+def test_trailing_year_filter_reaches_the_scan(spark, small):
+    plan = _plan(jobs.trailing_year_sales(spark, small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "PushedFilters" in line]
+    assert any("GreaterThan(date," in line and "LessThanOrEqual(date," in line for line in scan)
+    assert "Subquery" not in plan
