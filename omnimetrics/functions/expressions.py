@@ -59,12 +59,11 @@ def is_store(site: str | Column = "website_name") -> Column:
 def hour_of_day(time: str | Column = "time") -> Column:
     """Hour of an ``HH:mm:ss[.ffffff]`` time of day: the number before the first colon.
 
-    A time stored as a date-time (``yyyy-MM-dd HH:mm:ss``) is read from its
-    time part.  Text that does not start with a number gives NULL instead of
-    failing.
+    A time stored as a date-time (``yyyy-MM-dd HH:mm:ss`` or with a ``T``) is
+    read from its time part: the digits right before the first colon.  Text
+    without them gives NULL instead of failing.
     """
-    clock = F.substring_index(col(time), " ", -1)
-    return F.substring_index(clock, ":", 1).try_cast(T.IntegerType())
+    return F.regexp_extract(col(time), r"(\d+):", 1).try_cast(T.IntegerType())
 
 
 def age_at(day: str | Column, birth_date: str | Column) -> Column:

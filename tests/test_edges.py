@@ -27,9 +27,11 @@ def test_channel_flag_only_exact_store_code(spark):
 
 def test_hour_of_day(spark):
     df = spark.createDataFrame(
-        [("13:45:00",), ("09:05:00.123456",), (None,), ("x",), ("2024-01-02 07:30:00",)], "time string"
+        [("13:45:00",), ("09:05:00.123456",), (None,), ("x",), ("2024-01-02 07:30:00",),
+         ("2024-01-02T21:30:00",), ("7:05:00",)],
+        "time string",
     )
-    assert [r[0] for r in df.select(X.hour_of_day()).collect()] == [13, 9, None, None, 7]
+    assert [r[0] for r in df.select(X.hour_of_day()).collect()] == [13, 9, None, None, 7, 21, 7]
 
 
 @pytest.mark.parametrize(
