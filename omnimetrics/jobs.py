@@ -2,8 +2,11 @@
 
 Each function takes a SparkSession and the folder (or :class:`SourceLocation`)
 holding one tenant's five source tables, scans them with their declared
-schemas and returns the metric as a lazy DataFrame.  Nothing is collected;
-the caller decides whether to write, count or show the result.
+schemas and returns the metric as a lazy DataFrame.  Apart from a few single
+values some plans are fixed by (the latest sales day, a product count, the
+list of product dimensions), nothing reaches the driver; the caller decides
+whether to write, count or show the result.  The whole-run jobs at the end
+write their tables and return what they wrote.
 """
 
 from __future__ import annotations
