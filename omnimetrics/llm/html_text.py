@@ -97,8 +97,9 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    last = html.rfind(">")
     while at < len(html):
-        m = MARKUP.search(html, at)
+        m = MARKUP.search(html, at) if at <= last else None
         text = html[at:m.start() if m else len(html)]
         if text and not stack[-1].outside:
             parts.append(text := unescape(text))
