@@ -76,26 +76,31 @@ class ItemIndex:
         known[known] = self.terms[at[known]] == hashes[known]
         return np.where(known, at, len(self.terms))
 
-    def promising(self, terms: np.ndarray, first: np.ndarray, stop: np.ndarray,
+    def promising(self, terms: np.ndarray, cuts: np.ndarray, first: np.ndarray, last: np.ndarray,
                   threshold: float) -> Iterator[tuple[int, list[int]]]:
-        """The passages (from first to stop) in which a run of items may reach the threshold.
+        """The passages in which a run of items may reach the threshold.
 
-        Gives each one's number and distinct terms. The highest weights of a run bound the score
-        of all its items, so the lists of the other passages are never opened.
+        cuts divides the terms into segments; a passage goes from segment first to segment last,
+        the next one or the same. Gives each passage's number and distinct terms. The highest
+        weights of a run bound the score of all its items, so the lists of the other passages are
+        never opened.
         """
-        sizes = stop - first
-        passage = np.repeat(np.arange(len(first)), sizes)
-        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(len(passage))
-        known = terms[at] < len(self.terms)
-        pairs = np.unique(passage[known] * len(self.terms) + terms[at][known])
+        size = len(self.terms)
+        segment = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        known = terms < size
+        pairs = np.unique(segment[known] * size + terms[known])
         if not len(pairs):
             return
-        passage, own = np.divmod(pairs, len(self.terms))
-        starts = np.flatnonzero(np.diff(passage, prepend=-1))
-        most = np.add.reduceat(self.runs[own], starts, axis=0).max(axis=1)
-        ends = np.append(starts[1:], len(own))
-        for k in np.flatnonzero(most >= threshold - 1e-4):
-            yield int(passage[starts[k]]), own[starts[k]:ends[k]].tolist()
+        segment, own = np.divmod(pairs, size)
+        starts = np.flatnonzero(np.diff(segment, prepend=-1))
+        most = np.zeros((len(cuts) - 1, self.runs.shape[1]), dtype=np.float32)
+        most[segment[starts]] = np.add.reduceat(self.runs[own], starts, axis=0)
+        bound = (most[first] + most[last] * (last > first)[:, None]).max(axis=1)
+        for p in np.flatnonzero(bound >= threshold - 1e-4):
+            own = np.unique(terms[cuts[first[p]]:cuts[last[p] + 1]])
+            own = own[own < size]
+            if self.runs[own].sum(axis=0).max() >= threshold - 1e-4:
+                yield int(p), own.tolist()
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """(number, score) of every item that scores at least threshold for distinct terms."""
@@ -139,13 +144,14 @@ def _search_documents(docs: DataFrame, indexes: list[ItemIndex], ngram: int, thr
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
                         ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
 
-    def matches(index: ItemIndex, hashes: np.ndarray, first: np.ndarray, stop: np.ndarray,
-                ) -> Iterator[tuple[int, int, float, float | None, float | None]]:
+    def matches(index: ItemIndex, hashes: np.ndarray, cuts: np.ndarray, first: np.ndarray,
+                last: np.ndarray) -> Iterator[tuple[int, int, float, float | None, float | None]]:
         """Passage, item, score and overlaps of each verified match."""
-        for p, terms in index.promising(index.lookup(hashes), first, stop, threshold):
+        for p, terms in index.promising(index.lookup(hashes), cuts, first, last, threshold):
             for number, score in index.search(terms, threshold):
                 item, *parts = index.items[number]
-                found = [overlap(x, hashes[first[p]:stop[p]], ngram) for x in parts]
+                passage = hashes[cuts[first[p]]:cuts[last[p] + 1]]
+                found = [overlap(x, passage, ngram) for x in parts]
                 if (found[0] if found[0] is not None else found[1] or 0.0) >= min_overlap:
                     yield p, item, score, *found
 
@@ -154,16 +160,18 @@ def _search_documents(docs: DataFrame, indexes: list[ItemIndex], ngram: int, thr
             out = []
             for row, raw, offs in text_slices(batch.column(1)):
                 hashes, at = hash_words(raw, offs, lower=True)
-                # Passages overlap by half, so that every item lies in one of them whole.
-                counts = np.maximum(-(-np.diff(at) // step) - 1, 1)
+                # Passages are two segments and overlap by one, so that every item lies in one whole.
+                counts = np.maximum(-(-np.diff(at) // step), 1)
+                ends = np.cumsum(counts)
                 doc = np.repeat(np.arange(len(counts)), counts)
-                first = at[doc] + step * (np.arange(len(doc)) - np.repeat(
-                    np.cumsum(counts) - counts, counts))
-                stop = np.minimum(first + 2 * step, at[doc + 1])
+                number = np.arange(len(doc))
+                cuts = np.append(at[doc] + step * (number - (ends - counts)[doc]), at[-1])
+                first = number[(number < ends[doc] - 1) | (counts[doc] == 1)]
+                last = np.minimum(first + 1, ends[doc[first]] - 1)
                 best: dict[tuple[int, int], tuple] = {}
                 for index in indexes:
-                    for p, item, score, question, answer in matches(index, hashes, first, stop):
-                        key = int(doc[p]), item
+                    for p, item, score, question, answer in matches(index, hashes, cuts, first, last):
+                        key = int(doc[first[p]]), item
                         if key not in best or score > best[key][0]:
                             best[key] = score, question, answer
                 out += [(batch.column(0)[row + d].as_py(), item, *x) for (d, item), x in best.items()]
