@@ -135,12 +135,17 @@ def _step(net: Network, entered: np.ndarray, state: np.ndarray) -> tuple[np.ndar
 
 
 def train(net: Network, words: np.ndarray, offs: np.ndarray, rate: float = 0.1) -> Network:
-    """One pass over the documents by truncated backpropagation through time, with Adagrad steps."""
+    """One pass over the documents by truncated backpropagation through time, with Adagrad steps.
+
+    Returns the mean of the parameters over the second half of the pass, which is steadier than
+    the last ones.
+    """
     net = net.filled(net.flat().copy())
     squares = [np.full_like(getattr(net, f.name), 1e-2) for f in fields(net)]
     by_length = np.argsort(np.diff(offs), kind="stable")
     groups = [by_length[i:i + TRAIN_DOCS] for i in range(0, len(by_length), TRAIN_DOCS)]
-    for g in np.random.default_rng(1).permutation(len(groups)):
+    total, half = np.zeros(len(net.flat())), len(groups) // 2
+    for k, g in enumerate(np.random.default_rng(1).permutation(len(groups))):
         own = [words[offs[i]:offs[i + 1]] for i in groups[g]]
         state = np.zeros((len(own), HIDDEN), dtype=np.float32)
         for active, inputs, targets, valid in _windows(
@@ -149,13 +154,14 @@ def train(net: Network, words: np.ndarray, offs: np.ndarray, rate: float = 0.1)
             for f, square, step in zip(fields(net), squares, steps, strict=True):
                 square += step * step
                 getattr(net, f.name)[...] -= rate * step / np.sqrt(square)
-    return net
+        total += net.flat() if k >= half else 0
+    return net.filled(total / (len(groups) - half)) if groups else net
 
 
 def _gradients(net: Network, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
                valid: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The state after a window and the mean loss's gradient by each parameter."""
-    n, size = HIDDEN, max(int(valid.sum()), 1)
+    """The state after a window and the gradient of its loss, per word of a full window, by each parameter."""
+    n = HIDDEN
     embedded = net.embed[inputs]
     entered = embedded @ net.enter + net.shift
     before, steps = [], []
@@ -194,4 +200,5 @@ def _gradients(net: Network, state: np.ndarray, inputs: np.ndarray, targets: np.
     np.add.at(d_embed, inputs.ravel(), flat @ net.enter.T)
     out = [d_embed, embedded.reshape(-1, EMBEDDING).T @ flat, d_recur, flat.sum(axis=0),
            d_class, d_class_bias, d_word, d_word_bias]
-    return state, [x / size for x in out]
+    # A window of few documents, such as the end of a very long one, moves the network less.
+    return state, [x / (TRAIN_DOCS * WINDOW) for x in out]

@@ -72,12 +72,11 @@ def train_network(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray
         start = net
         part = docs if k else docs.where(F.spark_partition_id() == 0)
 
-        def fit(batches: Iterator[pa.RecordBatch], start: Network = start,
-                rate: float = 0.03 if k else 0.1) -> Iterator[pa.RecordBatch]:
+        def fit(batches: Iterator[pa.RecordBatch], start: Network = start) -> Iterator[pa.RecordBatch]:
             own, words = start, 0
             for batch in batches:
                 found, offs = _numbers([_tokens(x.as_py()) for x in batch.column(0)], numbers)
-                own = train(own, np.minimum(found, VOCABULARY - 1), offs, rate)
+                own = train(own, np.minimum(found, VOCABULARY - 1), offs)
                 words += len(found)
             if words:
                 values = own.flat()
