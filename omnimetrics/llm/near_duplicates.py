@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, ngram: int = 5, similarity: float = 0.8,
     members = groups.join(written(sizes, "group-sizes"), "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("group"), "blocks",
         F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-    dealt = docs.join(written(members, "group-members"), "doc_id").select(
+    # The members grow with the corpus, so they are never sent whole to every task.
+    dealt = docs.join(written(members, "group-members").hint("merge"), "doc_id").select(
         "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     found = written(_verify(dealt.select(
         "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
