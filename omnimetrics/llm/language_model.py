@@ -22,7 +22,7 @@ from omnimetrics.llm.gated_network import Network, log_likelihood, train
 END = b""
 VOCABULARY, KNOWN_WORDS = 1024, 1 << 16
 FLUSH_WORDS = 300_000
-REPLICA_DOCS, PIECE = 2000, 1 << 13
+REPLICA_DOCS, SCORED_DOCS, PIECE = 2000, 3000, 1 << 13
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -127,7 +127,7 @@ def score_documents(docs: DataFrame, learn: Column, network_share: float = 0.1,
     last = min(len(shares), VOCABULARY) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SCORED_DOCS) for b in batches for i in range(0, len(b), SCORED_DOCS)):
             texts = [_tokens(x.as_py()) for x in batch.column(1)]
             found, offs = _numbers(texts, numbers)
             table = np.where(found < len(numbers), found, len(numbers))
@@ -137,13 +137,12 @@ def score_documents(docs: DataFrame, learn: Column, network_share: float = 0.1,
             divided = own * (table >= last) - np.log10(rare) * (table >= last)
             sums = lambda x: np.add.reduceat(x, offs[:-1])
             model = log_likelihood(net, np.minimum(table, last), offs) / np.log(10)
-            outside = np.flatnonzero(~inside)
-            flat = [w for x in texts for w in x]
-            cuts = np.searchsorted(outside, offs).astype(np.int32)
+            outside = [w for x in texts for w in x if w not in numbers]
+            cuts = np.concatenate(([0], np.cumsum(~inside)))[offs].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(np.diff(offs)), pa.array(sums(inside.astype(np.int64))),
                 pa.array(sums(own)), pa.array(model + sums(divided)),
-                pa.ListArray.from_arrays(cuts, pa.array([flat[i] for i in outside], pa.binary()))],
+                pa.ListArray.from_arrays(cuts, pa.array(outside, pa.binary()))],
                 ["doc_id", "n_tokens", "inside", "base", "model", "words"])
 
     scored = written(docs.mapInArrow(
