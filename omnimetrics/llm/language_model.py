@@ -20,7 +20,7 @@ from omnimetrics.llm.common import read_table, written
 from omnimetrics.llm.gated_network import Network, log_likelihood, train
 
 END = b""
-VOCABULARY, KNOWN_WORDS = 1024, 1 << 16
+VOCABULARY, KNOWN_WORDS = 1024, 1 << 18
 FLUSH_WORDS = 300_000
 REPLICA_DOCS, SCORED_DOCS, PIECE = 2000, 3000, 1 << 13
 
@@ -111,8 +111,9 @@ def score_documents(docs: DataFrame, learn: Column, network_share: float = 0.1,
     training = docs.where(learn)
     counts = written(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # Between repeated runs, ties in the count must fall the same way.
-    known = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()
+    # Fewer than KNOWN_WORDS words can each make up more than that share of all tokens.
+    known = sorted(counts.where(F.col("count") * KNOWN_WORDS > total).collect(),
+                   key=lambda r: (-r["count"], bytes(r["word"])))
     numbers = {bytes(r["word"]): i for i, r in enumerate(known)}
     seen = np.array([r["count"] for r in known] + [0], dtype=np.float64)
     scale = total + 0.5 * (distinct + 1)
