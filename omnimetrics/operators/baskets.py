@@ -169,7 +169,10 @@ def pair_association(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
         "count_2",
         (F.col("pair_orders") / n).alias("support"),
         (F.col("pair_orders") / F.col("count_1")).alias("confidence"),
-        (F.col("pair_orders") * n / (F.col("count_1") * F.col("count_2"))).alias("lift"),
+        # In doubles, since a product of two counts can exceed a bigint.
+        (F.col("pair_orders").cast("double") * n / (F.col("count_1").cast("double") * F.col("count_2"))).alias(
+            "lift"
+        ),
     )
 
 

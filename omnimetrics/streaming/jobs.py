@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from omnimetrics.operators import revenue
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
-from omnimetrics.streaming import metrics, stateful
+from omnimetrics.streaming import metrics, totals
 from omnimetrics.streaming.increments import StreamState, read_feed, start
 
 
@@ -43,9 +44,9 @@ def _run(
         raise RuntimeError(f"stream {name} failed") from query.exception()
 
 
-def _run_totals(totals: DataFrame, state: StreamState, keys: list[str]) -> None:
-    query = stateful.start_updates(totals, state, keys, compact_every=COMPACT_EVERY)
-    query.awaitTermination()
+def _run_totals(orders: DataFrame, state: StreamState, metric: totals.Totals) -> DataFrame:
+    totals.start_totals(orders, state, metric, compact_every=COMPACT_EVERY).awaitTermination()
+    return totals.current(orders.sparkSession, state, metric)
 
 
 def stream_revenue_overview(
@@ -55,31 +56,29 @@ def stream_revenue_overview(
     state: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Daily site revenue overview over all order rows arrived so far (stateful aggregation)."""
+    """Daily site revenue overview over all order rows arrived so far."""
     folders = StreamState(state)
     orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
-    _run_totals(stateful.overview_totals(orders), folders, stateful.OVERVIEW_KEY)
-    return stateful.overview_result(spark, folders, readers.load_members(spark, members_source))
+    measured = _run_totals(orders, folders, totals.OVERVIEW)
+    return revenue.overview_from_measures(measured, readers.load_members(spark, members_source))
 
 
 def stream_store_revenue(
     spark: SparkSession, feed: str, state: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Daily revenue per store over all order rows arrived so far (stateful aggregation)."""
+    """Daily revenue per store over all order rows arrived so far."""
     folders = StreamState(state)
     orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
-    _run_totals(stateful.store_totals(orders), folders, stateful.STORE_KEY)
-    return stateful.current(spark, folders, stateful.STORE_KEY)
+    return _run_totals(orders, folders, totals.STORE)
 
 
 def stream_hourly_revenue(
     spark: SparkSession, feed: str, state: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Member revenue and orders per day, site and hour so far (stateful aggregation)."""
+    """Member revenue and orders per day, site and hour so far."""
     folders = StreamState(state)
     orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
-    _run_totals(stateful.hourly_totals(orders), folders, stateful.HOURLY_KEY)
-    return stateful.current(spark, folders, stateful.HOURLY_KEY)
+    return _run_totals(orders, folders, totals.HOURLY)
 
 
 def stream_product_sales(

@@ -1,12 +1,10 @@
 """Continuously maintained product sales, bought-together pairs and repurchase intervals.
 
-These need earlier rows (distinct counts, baskets, previous orders), which
-Spark's streaming aggregation cannot express, so each has an increment
+These need earlier rows (distinct counts, baskets, previous orders), so each has an increment
 function (the exact contribution of one micro-batch, see
 :mod:`omnimetrics.streaming.increments`) and a result reader that turns the
 increments into the same rows as the batch metric.  The additive revenue
-metrics use Spark's stateful aggregation instead
-(:mod:`omnimetrics.streaming.stateful`).
+metrics need only the batch itself (:mod:`omnimetrics.streaming.totals`).
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ MONEY_SUM = "decimal(28,2)"
 COUNT = "bigint"
 
 
-def _sum_fold(keys: list[str], sums: dict[str, str]):
+def sum_fold(keys: list[str], sums: dict[str, str]):
     """Fold additive increments: one row per key carrying the newest batch id."""
 
     def fold(increments: DataFrame) -> DataFrame:
@@ -218,7 +216,7 @@ SIDE_LOG_FOLDS = {
 }
 
 FOLDS = {
-    "product_sales": _sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
-    "product_concurrent": _sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
+    "product_sales": sum_fold(SALES_KEY, {"sales": MONEY_SUM, "orders": COUNT, "buyers_count": COUNT}),
+    "product_concurrent": sum_fold(["date", "is_online", "product_1", "product_2"], {"orders": COUNT}),
     "member_order_interval": _newest_per_member_day,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import diff
 from pyspark.sql import functions as F
 
-from omnimetrics.operators import result_sql
+from omnimetrics.operators import result_sql, revenue
 from omnimetrics.plans import incremental
 from omnimetrics.sources import readers
 from omnimetrics.streaming import jobs as stream_jobs
@@ -75,7 +75,7 @@ def test_incremental_runs_match_full_recomputation(spark, scratch, odd):
     assert diff(sales, odd, result_sql("product_sales")) is None
 
 
-def test_stateful_totals_survive_restart(spark, scratch, odd):
+def test_totals_survive_restart(spark, scratch, odd):
     feed, state = f"{scratch}/stores", f"{scratch}/store_state"
     slices = list(_slices(readers.load_orders(spark, odd), 4))
     for part in slices[:3]:
@@ -84,3 +84,32 @@ def test_stateful_totals_survive_restart(spark, scratch, odd):
     slices[3].coalesce(1).write.mode("append").parquet(feed)
     final = stream_jobs.stream_store_revenue(spark, feed, state)
     assert diff(final, odd, result_sql("store_revenue")) is None
+
+
+def test_rows_with_far_off_dates_are_not_lost(spark, scratch, odd):
+    """One order dated years ahead and one over a year old leave all other rows in the totals."""
+    orders = readers.load_orders(spark, odd).where(F.col("date").isNotNull())
+    one = orders.where("website_name = '0' AND source IS NOT NULL AND revenue IS NOT NULL").limit(1)
+    first, second, third = _slices(orders, 3)
+    parts = [
+        first.unionByName(one.withColumn("date", F.lit("2035-01-01").cast("date"))),
+        second,
+        third.unionByName(one.withColumn("date", F.lit("2020-01-01").cast("date"))),
+    ]
+    feed = f"{scratch}/far_off"
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    arrived = spark.read.parquet(feed)
+    streamed = {
+        "store": stream_jobs.stream_store_revenue(spark, feed, f"{scratch}/far_store"),
+        "hourly": stream_jobs.stream_hourly_revenue(spark, feed, f"{scratch}/far_hourly"),
+        "overview": stream_jobs.stream_revenue_overview(spark, feed, odd, f"{scratch}/far_overview"),
+    }
+    batch = {
+        "store": revenue.store_revenue(arrived),
+        "hourly": revenue.hourly_revenue(arrived),
+        "overview": revenue.revenue_overview(arrived, readers.load_members(spark, odd)),
+    }
+    for name, result in streamed.items():
+        wanted = batch[name].select(result.columns)
+        assert sorted(map(str, result.collect())) == sorted(map(str, wanted.collect())), name
