@@ -63,14 +63,14 @@ def train_network(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray
 
     Each round, tasks of about REPLICA_DOCS documents train copies of the network on their own
     rows, and Spark averages the copies piece by piece; the driver sees one network, however many
-    there are. The first round has one copy only, since copies of an untrained network would drift
-    apart and their average would have learned little.
+    there are. Before that, a first round trains one copy on one task's share of the rows, since
+    copies of an untrained network would drift apart and their average would have learned little.
     """
     net = Network.initial(counts)
-    docs = docs.select("text").repartition(max(1, docs.count() // REPLICA_DOCS))
+    docs, tasks = docs.select("text"), max(1, docs.count() // REPLICA_DOCS)
     for k in range(rounds):
         start = net
-        part = docs if k else docs.where(F.spark_partition_id() == 0)
+        part = docs.repartition(tasks) if k else docs.sample(1 / tasks, seed=0).repartition(1)
 
         def fit(batches: Iterator[pa.RecordBatch], start: Network = start) -> Iterator[pa.RecordBatch]:
             own, words = start, 0
@@ -96,16 +96,14 @@ def train_network(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray
     return net
 
 
-def score_documents(docs: DataFrame, learn: Column, network_share: float = 0.1,
-                    network_docs: int = 5000) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """Log probabilities of every whole text under the model and under word counts alone.
 
-    learn marks the documents (doc_id, text) to learn from. All their words are counted; the
-    network, whose training costs many times a scoring pass, is fitted to network_share of them but
-    at least about network_docs, drawn by a hash of the id. Returns doc_id, n_tokens (words and one end), n_known (tokens seen
-    in training), train_tokens, base_score (log10 by counts with 0.5 added) and score (log10 by
-    the model). Null and empty texts consist of the end alone. With nothing to learn from, all
-    words are equally unknown. Rows need a doc_id; of rows that repeat one, each gets the sum.
+    learn marks the documents (doc_id, text) to learn from: the word counts and the network are
+    fitted to all of them. Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
+    training), train_tokens, base_score (log10 by counts with 0.5 added) and score (log10 by the
+    model). Null and empty texts consist of the end alone. With nothing to learn from, all words
+    are equally unknown. Rows need a doc_id; of rows that repeat one, each gets the sum.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     training = docs.where(learn)
@@ -122,9 +120,7 @@ def score_documents(docs: DataFrame, learn: Column, network_share: float = 0.1,
     frequent = seen[:VOCABULARY - 1]
     rare = max(scale - (frequent + 0.5).sum(), 0.5) / scale
     shares = np.append(frequent, rare * scale)
-    share = max(network_share, network_docs / max(int(seen[numbers.get(END, -1)]), 1))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < share * 10_000)
-    net = train_network(sample, numbers, np.pad(shares, (0, VOCABULARY - len(shares))))
+    net = train_network(training, numbers, np.pad(shares, (0, VOCABULARY - len(shares))))
     last = min(len(shares), VOCABULARY) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from omnimetrics.llm import (
 )
 from omnimetrics.llm.common import new_folder
 from omnimetrics.llm.components import connected_components
+from omnimetrics.llm.gated_network import Network
 from omnimetrics.llm.html_text import main_text
 
 DOCS = "doc_id bigint, text string, source string, kept string"
@@ -160,6 +161,19 @@ def test_counts_score_equals_brute_force(docs):
         assert r["score"] < 0
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    learned = []
+
+    def train_network(docs, numbers, counts):
+        learned.append(docs.count())
+        return Network.initial(counts)
+
+    monkeypatch.setattr(language_model, "train_network", train_network)
+    many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    language_model.score_documents(many, F.col("doc_id") % 4 > 0)
+    assert learned == [15_000]
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     grams = {}
     for r in docs.collect():
