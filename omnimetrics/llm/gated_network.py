@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
-EMBEDDING, HIDDEN, CLASS_WORDS = 16, 16, 32
+EMBEDDING, HIDDEN, CLASS_WORDS = 16, 16, 192
 WINDOW, TRAIN_DOCS = 16, 128
 BLOCK = 1 << 13
 
@@ -141,7 +141,7 @@ def train(net: Network, words: np.ndarray, offs: np.ndarray, rate: float = 0.1)
     the last ones.
     """
     net = net.filled(net.flat().copy())
-    squares = [np.full_like(getattr(net, f.name), 1e-2) for f in fields(net)]
+    squares = net.filled(np.full_like(net.flat(), 1e-2))
     by_length = np.argsort(np.diff(offs), kind="stable")
     groups = [by_length[i:i + TRAIN_DOCS] for i in range(0, len(by_length), TRAIN_DOCS)]
     total, half = np.zeros(len(net.flat())), len(groups) // 2
@@ -151,16 +151,20 @@ def train(net: Network, words: np.ndarray, offs: np.ndarray, rate: float = 0.1)
         for active, inputs, targets, valid in _windows(
                 np.concatenate(own), np.concatenate(([0], np.cumsum([len(x) for x in own])))):
             state, steps = _gradients(net, state[:active], inputs, targets, valid)
-            for f, square, step in zip(fields(net), squares, steps, strict=True):
-                square += step * step
-                getattr(net, f.name)[...] -= rate * step / np.sqrt(square)
+            for name, rows, step in steps:
+                square = getattr(squares, name)
+                square[rows] += step * step
+                getattr(net, name)[rows] -= rate * step / np.sqrt(square[rows])
         total += net.flat() if k >= half else 0
     return net.filled(total / (len(groups) - half)) if groups else net
 
 
 def _gradients(net: Network, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
-               valid: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The state after a window and the gradient of its loss, per word of a full window, by each parameter."""
+               valid: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """The state after a window and the gradient of its loss, per word of a full window, by each parameter.
+
+    Gradients are (parameter, rows, values); those of words and classes not in the window are zero.
+    """
     n = HIDDEN
     embedded = net.embed[inputs]
     entered = embedded @ net.enter + net.shift
@@ -175,12 +179,13 @@ def _gradients(net: Network, state: np.ndarray, inputs: np.ndarray, targets: np.
     wrong[np.arange(len(goal)), classes] -= 1
     d_hidden = wrong @ net.to_class.T
     d_class, d_class_bias = hidden.T @ wrong, wrong.sum(axis=0)
-    d_word, d_word_bias = np.zeros_like(net.to_word), np.zeros_like(net.word_bias)
+    out = [("to_class", ..., d_class), ("class_bias", ..., d_class_bias)]
     for c, rows in _by_class(classes):
-        wrong = np.exp(_log_softmax(hidden[rows] @ net.to_word[c] + net.word_bias[c]))
+        own = hidden[rows]
+        wrong = np.exp(_log_softmax(own @ net.to_word[c] + net.word_bias[c]))
         wrong[np.arange(len(rows)), goal[rows] % CLASS_WORDS] -= 1
         d_hidden[rows] += wrong @ net.to_word[c].T
-        d_word[c], d_word_bias[c] = hidden[rows].T @ wrong, wrong.sum(axis=0)
+        out += ("to_word", c, own.T @ wrong), ("word_bias", c, wrong.sum(axis=0))
     d_states = np.zeros((*valid.shape, n), dtype=np.float32)
     d_states[valid] = d_hidden
     d_entered, d_recur = np.zeros_like(entered), np.zeros_like(net.recur)
@@ -196,9 +201,10 @@ def _gradients(net: Network, state: np.ndarray, inputs: np.ndarray, targets: np.
         d_recur += before[t].T @ d_back
         later = later * keep + d_back @ net.recur.T
     flat = d_entered.reshape(-1, 3 * n)
-    d_embed = np.zeros_like(net.embed)
-    np.add.at(d_embed, inputs.ravel(), flat @ net.enter.T)
-    out = [d_embed, embedded.reshape(-1, EMBEDDING).T @ flat, d_recur, flat.sum(axis=0),
-           d_class, d_class_bias, d_word, d_word_bias]
+    order = np.argsort(inputs, axis=None, kind="stable")
+    entering, first = np.unique(inputs.ravel()[order], return_index=True)
+    d_embed = np.add.reduceat((flat @ net.enter.T)[order], first)
+    out += [("embed", entering, d_embed), ("enter", ..., embedded.reshape(-1, EMBEDDING).T @ flat),
+            ("recur", ..., d_recur), ("shift", ..., flat.sum(axis=0))]
     # A window of few documents, such as the end of a very long one, moves the network less.
-    return state, [x / (TRAIN_DOCS * WINDOW) for x in out]
+    return state, [(name, rows, x / (TRAIN_DOCS * WINDOW)) for name, rows, x in out]

@@ -1,8 +1,8 @@
 """Scoring documents with a language model learned from the corpus.
 
-Frequent words are predicted by a gated recurrent network that reads each document from start to
-end. All other words share one entry of its vocabulary and divide that entry's probability by
-their counts over the whole training corpus, so every text has a proper probability.
+Tens of thousands of words are predicted by a gated recurrent network that reads each document from
+start to end. The rarer ones share one entry of its vocabulary and divide that entry's probability
+by their counts over the whole training corpus, so every text has a proper probability.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from omnimetrics.llm.common import read_table, written
 from omnimetrics.llm.gated_network import Network, log_likelihood, train
 
 END = b""
-VOCABULARY, KNOWN_WORDS = 1024, 1 << 18
+VOCABULARY, KNOWN_WORDS = 1 << 15, 1 << 18
 FLUSH_WORDS = 300_000
-REPLICA_DOCS, SCORED_DOCS, PIECE = 2000, 3000, 1 << 13
+REPLICA_DOCS, SCORED_DOCS, PIECE = 2000, 3000, 1 << 11
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -76,7 +76,7 @@ def train_network(docs: DataFrame, numbers: dict[bytes, int], counts: np.ndarray
             own, words = start, 0
             for batch in batches:
                 found, offs = _numbers([_tokens(x.as_py()) for x in batch.column(0)], numbers)
-                own = train(own, np.minimum(found, VOCABULARY - 1), offs)
+                own = train(own, np.minimum(found, len(counts) - 1), offs)
                 words += len(found)
             if words:
                 values = own.flat()
@@ -120,8 +120,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     frequent = seen[:VOCABULARY - 1]
     rare = max(scale - (frequent + 0.5).sum(), 0.5) / scale
     shares = np.append(frequent, rare * scale)
-    net = train_network(training, numbers, np.pad(shares, (0, VOCABULARY - len(shares))))
-    last = min(len(shares), VOCABULARY) - 1
+    net = train_network(training, numbers, shares)
+    last = len(shares) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, SCORED_DOCS) for b in batches for i in range(0, len(b), SCORED_DOCS)):

@@ -174,6 +174,16 @@ def test_network_learns_from_every_training_document(spark, monkeypatch):
     assert learned == [15_000]
 
 
+def test_order_counts_for_words_beyond_the_most_frequent(spark):
+    common = " ".join(f"c{i}" for i in range(1100))
+    rows = [(i, f"{common} {common} left right") for i in range(150)]
+    rows += [(1000, "left right"), (1001, "right left")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in language_model.score_documents(df, F.col("doc_id") < 1000).collect()}
+    assert found[1000]["base_score"] == pytest.approx(found[1001]["base_score"])
+    assert found[1000]["score"] > found[1001]["score"] + 0.001
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     grams = {}
     for r in docs.collect():
