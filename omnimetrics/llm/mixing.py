@@ -5,35 +5,48 @@ before slot floor(k / w) and must be done by slot ceil((k + 1) / w); of the bloc
 the one with the earliest deadline gets the slot. At every slot, each source has therefore had its
 weighted share of blocks, with an error of less than one block.
 
-Weights are rounded to shares of a fixed number of slots. The schedule repeats after that many
-slots, so one period, whatever the data's size, is worked out once and every document finds its
-own slot in it.
+The schedule repeats after a period in which each source has a whole number of slots. One period,
+whatever the data's size, is worked out once and every document finds its own slot in it. Weights
+that fit no period exactly are rounded, which adds less than one block of error per period.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnimetrics.llm.common import read_table, written
 
 CELL_ROWS = 10_000
+PERIODS, MAX_SLOTS = 1000, 1 << 20
 
 
 def whole_shares(weights: list[float], slots: int) -> list[int]:
-    """Weights as whole shares of the slots, at least one each; the largest remainders round up."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources need at least as many slots, not {slots}")
-    total, spare = sum(weights), slots - len(weights)
-    exact = [w / total * spare for w in weights]
-    shares = [int(x) for x in exact]
-    by_remainder = sorted(range(len(exact)), key=lambda i: (shares[i] - exact[i], i))
-    for i in by_remainder[:spare - sum(shares)]:
-        shares[i] += 1
-    return [x + 1 for x in shares]
+    """Weights as whole shares, at least one each, of a period of at least so many slots.
+
+    Of the next PERIODS lengths that give every source a slot, the one whose shares come closest to
+    the weights is taken, the shortest if several do.
+    """
+    if not weights:
+        return []
+    target = np.array(weights, dtype=float) / sum(weights)
+    least = max(slots, math.ceil(1 / target.min() - 1e-6))
+    if least > MAX_SLOTS:
+        raise ValueError(f"a source's weight is below 1/{MAX_SLOTS} of the total")
+    best, smallest = [], math.inf
+    for length in range(least, least + PERIODS):
+        exact = target * length
+        shares = np.floor(exact + 1e-6).astype(int)
+        shares[np.argsort(shares - exact, kind="stable")[:length - shares.sum()]] += 1
+        error = abs(shares - exact).max()
+        if error < smallest - 1e-6:
+            best, smallest = shares.tolist(), error
+    return best
 
 
 def period(shares: list[int]) -> list[list[int]]:
@@ -74,7 +87,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], block_docs: int =
     """docs in mixed order: their columns, with position, slot and repeat.
 
     weights gives each source its target share of the documents; None stands for all sources not
-    named and for null. No document is left out: the schedule runs until every source has been
+    named and for null. The schedule's period has at least the given number of slots. No document is left out: the schedule runs until every source has been
     read through, and sources that end earlier start again, with repeat counting from 0. Positions
     are unique but for the order of rows that repeat an id, which is arbitrary. Within a source,
     documents come in pseudo-random order. An empty table gives an empty result; columns of docs
@@ -94,16 +107,19 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], block_docs: int =
         raise ValueError("some documents have a source without a weight; add one for None")
     order = sorted(sizes)
     shares = whole_shares([weights[named[i - 1] if i else None] for i in order], slots)
-    plans = []
-    for i, share, at in zip(order, shares, period(shares), strict=True):
+    slots, places, plans = sum(shares), period(shares), []
+    for i, share, at in zip(order, shares, places, strict=True):
         last = -(-sizes[i] // block_docs) - 1
         plans.append((i, sizes[i], share, at, last // share * slots + at[last % share] + 1))
     end = max((p[4] for p in plans), default=0)
-    rows = [(i, n, share, at, -(-n // CELL_ROWS),
+    rows = [(i, n, share, -(-n // CELL_ROWS),
              (end // slots * share + sum(s < end % slots for s in at)) * block_docs)
             for i, n, share, at, _ in plans]
     plan = F.broadcast(spark.createDataFrame(
-        rows, "_stream int, _size bigint, _share int, _slots array<int>, _cells int, _places bigint"))
+        rows, "_stream int, _size bigint, _share int, _cells int, _places bigint"))
+    turns = F.broadcast(spark.createDataFrame(
+        [(i, k, slot) for i, at in zip(order, places, strict=True) for k, slot in enumerate(at)],
+        "_stream int, _turn bigint, _slot int"))
 
     # Documents are numbered within small cells of their source, so no source is sorted as one.
     dealt = tagged.join(plan.select("_stream", "_cells"), "_stream").withColumn(
@@ -122,9 +138,9 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], block_docs: int =
     return numbered.where(F.col("_row") < F.col("_places")).withColumn(
         "repeat", F.explode(F.sequence(
             F.lit(0), F.floor((F.col("_places") - 1 - F.col("_row")) / F.col("_size")).cast("int"))),
-    ).withColumn("_place", place).withColumn(
-        "slot", F.floor(block / F.col("_share")) * slots
-        + F.get("_slots", (block % F.col("_share")).cast("int")),
+    ).withColumn("_place", place).withColumn("_turn", block % F.col("_share")).join(
+        turns, ["_stream", "_turn"]).withColumn(
+        "slot", F.floor(block / F.col("_share")) * slots + F.col("_slot"),
     ).select(*own, (F.col("slot") * block_docs + F.col("_place") % block_docs).alias("position"),
              "slot", "repeat")
 

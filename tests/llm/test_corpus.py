@@ -102,6 +102,22 @@ def test_mixing_deviates_by_less_than_a_block(docs, empty):
     assert mixing.mix(empty, {None: 1}).isEmpty()
 
 
+def test_mixing_follows_the_weights_passed_in(docs):
+    hot = [0.4995, *[0.001001] * 500]
+    for weights, slots in (([0.9, 0.1], 1000), ([3, 1, 1], 10), ([1, 2], 10), (hot, 1000), ([5000, 1], 10)):
+        shares = mixing.whole_shares(weights, slots)
+        assert sum(shares) >= slots and min(shares) > 0
+        assert all(abs(n - w / sum(weights) * sum(shares)) < 1 for n, w in zip(shares, weights, strict=True))
+    assert mixing.whole_shares([0.9, 0.1], 1000) == [900, 100]
+    weights = {"s0": 3, "s1": 1, None: 1}
+    rows = mixing.mix(docs, weights, block_docs=2, slots=10).collect()
+    owner = {r["slot"]: r["source"] if r["source"] in weights else None for r in rows}
+    assert sorted(owner) == list(range(len(owner)))
+    for source, weight in weights.items():
+        for t in range(len(owner) + 1):
+            assert abs(sum(owner[s] == source for s in range(t)) - weight / 5 * t) < 1
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ b", "x" * 200), (2, None, "x" * 200), (3, "", None), (4, "u", "é\r\n\r\n<p>"),
              (5, "u", "short"), (6, "u", "short")]
