@@ -41,8 +41,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring the sources to their target weights: small ones are read more than once, none is cut."""
-    return mix(docs, smoothed_weights(docs)).select(docs.columns)
+    """Bring the sources to their target weights: small ones are read more than once, none is cut.
+
+    Rows come in mixed order, file after file. Sharding deals them out by hash and promises no
+    order: each shard is a random part of the mix.
+    """
+    return mix(docs, smoothed_weights(docs)).orderBy("position").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from omnimetrics.llm import (
     decontamination,
     exact_dedup,
@@ -24,7 +25,7 @@ from omnimetrics.llm import (
     similar_lines,
     warc,
 )
-from omnimetrics.llm.common import new_folder
+from omnimetrics.llm.common import new_folder, written
 from omnimetrics.llm.components import connected_components
 from omnimetrics.llm.gated_network import Network
 from omnimetrics.llm.html_text import main_text
@@ -118,6 +119,13 @@ def test_mixing_follows_the_weights_passed_in(docs):
             assert abs(sum(owner[s] == source for s in range(t)) - weight / 5 * t) < 1
 
 
+def test_mixed_sources_are_written_in_their_order(spark, docs):
+    ordered = mixing.mix(docs, mixing.smoothed_weights(docs)).orderBy("position").collect()
+    found = written(corpus_pipeline.mix_sources(spark, docs, "").coalesce(1), "mixed")
+    assert found.columns == docs.columns
+    assert [r["doc_id"] for r in found.collect()] == [r["doc_id"] for r in ordered]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ b", "x" * 200), (2, None, "x" * 200), (3, "", None), (4, "u", "é\r\n\r\n<p>"),
              (5, "u", "short"), (6, "u", "short")]
