@@ -22,10 +22,11 @@ from omnimetrics.llm.common import read_table
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|
-        <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)
-        (?P<rest>(?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+')*+|[^>]*)>""", re.S | re.X)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+        <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)""", re.S | re.X)
+#: The end of a tag, or an attribute's value: its opening quote, or all of it if it has none.
+TAG_PART = re.compile(r""">|=\s*+(?:(["'])|[^\s>]*)""")
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements whose content is not markup.
 RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
@@ -71,14 +72,43 @@ class Block:
     parts: list[str] = field(default_factory=list)
 
 
+class TagEnds:
+    """Finds where tags of a page end, in time linear in the page's length."""
+
+    def __init__(self, html: str) -> None:
+        self.html, self.used_up, self.unended = html, set(), False
+
+    def after(self, at: int) -> int:
+        """The place of the > that ends the tag whose attributes start at a place, or -1.
+
+        A quote that is never closed is an ordinary character. Once quotes have run on to the end of
+        the page, tags end at the next >.
+        """
+        start = at
+        while not self.unended and (m := TAG_PART.search(self.html, at)):
+            if m[0] == ">":
+                return m.start()
+            at, quote = m.end(), m[1]
+            if quote and quote not in self.used_up:
+                close = self.html.find(quote, at)
+                if close < 0:
+                    self.used_up.add(quote)
+                else:
+                    at = close + 1
+        self.unended = True
+        return self.html.find(">", start)
+
+
 def _outside(tag: str, rest: str, landmark: int) -> bool:
     if tag in OUTSIDE or tag == "header" and not landmark:
         return True
     if not rest or tag in ("html", "body") or tag in LANDMARKS and "comment" not in rest.lower():
         return False
-    named = {w for _, *v in ATTRIBUTE.findall(rest)
-             for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(v)).lower())}
-    return bool(HIDDEN.search(rest) or named & {"comment", "comments"}
+    values = {name.lower(): "".join(v) for name, *v in reversed(ATTRIBUTE.findall(rest))}
+    named = {w for k in ("class", "id", "role")
+             for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", values.get(k, "")).lower())}
+    return bool("hidden" in values or values.get("aria-hidden", "").lower() == "true"
+                or UNSEEN.search(values.get("style", "")) or named & {"comment", "comments"}
                 or named & BESIDE and not named & WITHIN)
 
 
@@ -97,9 +127,12 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    last = html.rfind(">")
+    last, ends = html.rfind(">"), TagEnds(html)
     while at < len(html):
         m = MARKUP.search(html, at) if at <= last else None
+        end = ends.after(m.end()) if m and m["tag"] else -1
+        if m and m["tag"] and end < 0:
+            m = None
         text = html[at:m.start() if m else len(html)]
         if text and not stack[-1].outside:
             parts.append(text := unescape(text))
@@ -109,6 +142,7 @@ def blocks(html: str) -> list[Block]:
         at, tag = m.end(), (m["tag"] or "").lower()
         if not tag:
             continue
+        rest, at = html[at:end], end + 1
         if tag == "br":
             parts.append(" ")
         elif tag in INLINE:
@@ -126,11 +160,11 @@ def blocks(html: str) -> list[Block]:
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else len(html)
-            elif tag not in VOID and not m["rest"].endswith("/"):
+            elif tag not in VOID and not rest.endswith("/"):
                 above, number = stack[-1], number + 1
                 stack.append(Element(
                     tag, numbers.setdefault((above.path, tag), len(numbers) + 1),
-                    above.outside or _outside(tag, m["rest"], above.landmark),
+                    above.outside or _outside(tag, rest, above.landmark),
                     (*above.parents[-60:], number),
                     number if tag in LANDMARKS else above.landmark))
     end_block()

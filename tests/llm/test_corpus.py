@@ -158,6 +158,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("<article><h1>Hi</h1></article><p>Other, longer text, with marks.") == "Hi"
 
 
+def test_tags_end_after_long_attribute_values():
+    data = "<nav class='ad' style='display:none'></article>" * 1000
+    page = f'<article data-state="{data}"><p>One, two.<p title=it\'s>Three.</article>'
+    assert main_text(page) == "One, two.\n\nThree."
+    assert main_text('<article><p id="x>One, two.</article>') == "One, two."
+    assert main_text("<article><p>One, two.</p>" + "<a b='>" * 50_001) == "One, two."
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(w + "#" * (i % 2) for w in rng.choices(WORDS, k=rng.randint(5, 90))), 1 - i % 2)
