@@ -53,13 +53,21 @@ LANDMARKS = frozenset({"article", "main"})
 
 @dataclass(slots=True)
 class Element:
-    """An open element: the number of its path of tags, whether it lies outside the article, and its landmark."""
+    """An element: the number of its path of tags, whether it lies outside the article, and its landmark.
+
+    Elements are numbered as they open; those within it have the numbers after its own, up to last.
+    """
 
     tag: str
     path: int
     outside: bool
-    parents: tuple[int, ...]
-    landmark: int
+    number: int = 0
+    last: int = 0
+    parent: Element | None = None
+    landmark: Element | None = None
+
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last
 
 
 @dataclass(slots=True)
@@ -99,7 +107,7 @@ class TagEnds:
         return self.html.find(">", start)
 
 
-def _outside(tag: str, rest: str, landmark: int) -> bool:
+def _outside(tag: str, rest: str, landmark: Element | None) -> bool:
     if tag in OUTSIDE or tag == "header" and not landmark:
         return True
     if not rest or tag in ("html", "body") or tag in LANDMARKS and "comment" not in rest.lower():
@@ -114,7 +122,7 @@ def _outside(tag: str, rest: str, landmark: int) -> bool:
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text, without those that lie outside the article by name."""
-    root = Element("", 0, False, (), 0)
+    root = Element("", 0, False)
     numbers: dict[tuple[int, str], int] = {}
     stack, found, parts = [root], [], []
     at = number = linked = 0
@@ -127,6 +135,11 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def close_from(opened: int) -> None:
+        for element in stack[opened:]:
+            element.last = number
+        del stack[opened:]
+
     last, ends = html.rfind(">"), TagEnds(html)
     while at < len(html):
         m = MARKUP.search(html, at) if at <= last else None
@@ -152,11 +165,11 @@ def blocks(html: str) -> list[Block]:
             end_block()
             opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if opened:
-                del stack[opened:]
+                close_from(opened)
         else:
             end_block()
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "td", "tr"):
-                stack.pop()  # these end where the next block begins
+                close_from(-1)  # these end where the next block begins
             if tag in RAW:
                 close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else len(html)
@@ -165,9 +178,11 @@ def blocks(html: str) -> list[Block]:
                 stack.append(Element(
                     tag, numbers.setdefault((above.path, tag), len(numbers) + 1),
                     above.outside or _outside(tag, rest, above.landmark),
-                    (*above.parents[-60:], number),
-                    number if tag in LANDMARKS else above.landmark))
+                    number, parent=above, landmark=above.landmark))
+                if tag in LANDMARKS:
+                    stack[-1].landmark = stack[-1]
     end_block()
+    close_from(0)
     return found
 
 
@@ -194,12 +209,14 @@ def main_text(html: str) -> str:
     above = fused >= min(fused.std(), fused.max())
 
     weight: dict[int, float] = defaultdict(float)
+    homes: dict[int, Element] = {}
     for b, value, chosen in zip(candidates, fused, above, strict=True):
         if chosen:
-            home = b.element.landmark or (b.element.parents[-2:-1] or (0,))[0]
-            weight[home] += float(value)
-    home = max(weight, key=lambda k: (weight[k], -k))
-    return "\n\n".join(b.text for b in candidates if not home or home in b.element.parents)
+            home = b.element.landmark or b.element.parent or b.element
+            homes[home.number] = home
+            weight[home.number] += float(value)
+    home = homes[max(weight, key=lambda k: (weight[k], -k))]
+    return "\n\n".join(b.text for b in candidates if home.holds(b.element))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -166,6 +166,11 @@ def test_tags_end_after_long_attribute_values():
     assert main_text("<article><p>One, two.</p>" + "<a b='>" * 50_001) == "One, two."
 
 
+def test_main_text_keeps_text_at_any_depth():
+    parts = [f"Part {i}, with text." for i in range(300)]
+    assert main_text("<article>" + "".join(f"<div><p>{x}</p>" for x in parts)) == "\n\n".join(parts)
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(w + "#" * (i % 2) for w in rng.choices(WORDS, k=rng.randint(5, 90))), 1 - i % 2)
