@@ -2,8 +2,8 @@
 
 Every piece of text hangs on a path of tags from the root. Paths of an article carry long,
 punctuated text on few tags; paths of menus and lists carry little on many. Text length and
-punctuation are summed per path, smoothed along the page and fused; the paths above a threshold
-show which part of the page holds the article, and that part is returned in full.
+punctuation are summed per path, smoothed along the page and fused. The smallest part of the page
+that holds every block above a threshold is the article, and it is returned in full.
 """
 
 from __future__ import annotations
@@ -186,6 +186,22 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
+def _article(chosen: list[Element]) -> Element:
+    """The smallest part of the page that holds all chosen elements and what stands beside them.
+
+    That is a landmark or a parent of theirs at least, and all of <main> for a part of it.
+    """
+    home = chosen[0].landmark or chosen[0].parent or chosen[0]
+    ends = min(chosen, key=lambda e: e.number), max(chosen, key=lambda e: e.number)
+    while home.parent and not all(map(home.holds, ends)):
+        home = home.parent
+    above = home
+    while above := above.parent:
+        if above.tag == "main":
+            home = above
+    return home
+
+
 def main_text(html: str) -> str:
     """The article's text: blocks joined by an empty line, empty if the page has none."""
     found = blocks(html)
@@ -206,17 +222,15 @@ def main_text(html: str) -> str:
     smooth = lambda ratio: np.convolve(
         [ratio[p] / nodes[p] for p in paths], kernel / kernel.sum(), "full")[2:-2]
     fused = smooth(length) * (1 + smooth(marks))
-    above = fused >= min(fused.std(), fused.max())
-
-    weight: dict[int, float] = defaultdict(float)
-    homes: dict[int, Element] = {}
-    for b, value, chosen in zip(candidates, fused, above, strict=True):
-        if chosen:
-            home = b.element.landmark or b.element.parent or b.element
-            homes[home.number] = home
-            weight[home.number] += float(value)
-    home = homes[max(weight, key=lambda k: (weight[k], -k))]
-    return "\n\n".join(b.text for b in candidates if home.holds(b.element))
+    # Smoothing lends weight to a menu beside the article, so a block's own path has to reach the
+    # threshold too, if any does.
+    least = min(fused.std(), fused.max())
+    alone = np.array([length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p in paths])
+    above = fused >= least
+    if (above & (alone >= least)).any():
+        above &= alone >= least
+    article = _article([candidates[i].element for i in np.flatnonzero(above)])
+    return "\n\n".join(b.text for b in candidates if article.holds(b.element))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

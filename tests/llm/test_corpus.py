@@ -171,6 +171,19 @@ def test_main_text_keeps_text_at_any_depth():
     assert main_text("<article>" + "".join(f"<div><p>{x}</p>" for x in parts)) == "\n\n".join(parts)
 
 
+def test_main_text_keeps_every_section():
+    text = lambda n, k: [f"Section {n}, part {i}: some longer text, with marks." for i in range(k)]
+    paragraphs = lambda parts: "".join(f"<p>{x}</p>" for x in parts)
+    first, second, third = text(1, 9), text(2, 4), text(3, 1)
+    whole = "\n\n".join(first + second + third)
+    menu = "<div><ul><li><a href=x>Home</a><li><a href=y>All pages</a></ul></div>"
+    for tag in ("section", "div"):
+        parts = "".join(f"<{tag}>{paragraphs(x)}</{tag}>" for x in (first, second, third))
+        assert main_text(f"<body>{menu}<div>{parts}</div>{menu}</body>") == whole
+    articles = "".join(f"<article>{paragraphs(x)}</article>" for x in (first, second, third))
+    assert main_text(f"<body>{menu}<main><h1>Title</h1>{articles}</main></body>") == f"Title\n\n{whole}"
+
+
 def test_quality_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(w + "#" * (i % 2) for w in rng.choices(WORDS, k=rng.randint(5, 90))), 1 - i % 2)
