@@ -13,7 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnimetrics.operators import approximate, baskets, members, quality, revenue, segments
+from omnimetrics.operators import (
+    approximate,
+    baskets,
+    buyers,
+    coverage,
+    members,
+    quality,
+    recommendations,
+    reports,
+    revenue,
+    segments,
+)
 from omnimetrics.plans import refresh, sinks, sql
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
@@ -338,3 +349,31 @@ def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_top_pairs(spark: SparkSession, source: Source) -> DataFrame:
     return approximate.approx_top_pairs(_lines(spark, source))
+
+
+# Buyers and reports
+
+
+def member_recommendations(spark: SparkSession, source: Source) -> DataFrame:
+    return recommendations.member_recommendations(_lines(spark, source), _catalog(spark, source))
+
+
+def repurchase_probability(spark: SparkSession, source: Source) -> DataFrame:
+    return buyers.repurchase_probability(_orders(spark, source))
+
+
+def acquisition_source_value(spark: SparkSession, source: Source) -> DataFrame:
+    return buyers.acquisition_source_value(_orders(spark, source))
+
+
+def metric_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    return coverage.metric_coverage(
+        _orders(spark, source), _members(spark, source), _lines(spark, source), _catalog(spark, source))
+
+
+def monthly_catalog_report(spark: SparkSession, source: Source) -> DataFrame:
+    return reports.monthly_catalog_report(load_purchases(spark, source))
+
+
+def daily_load_check(spark: SparkSession, source: Source) -> DataFrame:
+    return reports.daily_load_check(_orders(spark, source))
