@@ -377,3 +377,11 @@ def monthly_catalog_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_load_check(spark: SparkSession, source: Source) -> DataFrame:
     return reports.daily_load_check(_orders(spark, source))
+
+
+def sorted_order_intervals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store the order intervals in date and member order, numbered, and return the stored table."""
+    destination = output or _fresh_destination(spark, "sorted_order_intervals")
+    intervals = members.ordered_intervals(_orders(spark, source))
+    sinks.overwrite_sorted(spark, destination, "order_intervals", intervals, members.interval_order())
+    return sinks.read_current(spark, destination, "order_intervals").drop("order_id", "copy")

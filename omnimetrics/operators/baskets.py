@@ -1,12 +1,10 @@
 """Product dimension sales and market-basket metrics.
 
 A basket is the set of distinct, non-NULL values of one product dimension on
-the lines of an order, per (date, channel, order).  Pair counting is a blocked
-self-join: a basket is split into hash blocks of at most ``block_size`` items
-and each pair of blocks is joined in its own task, so a basket with a very
-large number of distinct items is spread over many tasks instead of one.
-Ordinary baskets have a single block, which makes it a plain self-join on the
-basket key.  The pair counts are then aggregated partially before the shuffle.
+the lines of an order, per (date, channel, order).  Pairs are formed from each
+basket's sorted array of values.  A very large basket is cut into blocks whose
+pairs are spread over tasks.  The pair counts are then aggregated partially
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -68,39 +66,31 @@ def basket_pairs(
 ) -> DataFrame:
     """Every unordered pair of distinct items per basket, as (basket..., item_1, item_2).
 
-    ``items`` holds distinct (basket, item) rows.  Each item is placed in one
-    of ``ceil(n / block_size)`` hash blocks of its basket and copied to every
-    block pair it belongs to; the join on (basket, block pair) then yields
-    each unordered pair exactly once, with ``item_1 < item_2``.
+    ``items`` holds (basket, item) rows, which may repeat.  Each basket's items are gathered into
+    one sorted array, cut into blocks of ``block_size``.  An ordinary basket is one block, paired up
+    where it stands; the pairs of blocks of a very large basket are spread over tasks first.
     """
     basket = basket or BASKET
-    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / F.lit(block_size)).cast("int")
-    placed = (
-        items.join(sizes, basket, "inner")
-        .where(F.col("n") > 1)
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+    baskets = items.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    count = F.ceil(F.size("items") / F.lit(block_size)).cast("int")
+    block = lambda i: F.slice("items", i * block_size + 1, F.lit(block_size))
+    small = baskets.where(F.size("items").between(2, block_size)).select(
+        *basket, F.col("items").alias("left"), F.lit(None).cast(baskets.schema["items"].dataType).alias("right"))
+    i, j = F.col("i"), F.col("j")
+    large = (
+        baskets.where(F.size("items") > block_size)
+        .withColumn("i", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("j", F.explode(F.sequence(i, count - 1)))
+        .select(*basket, "i", "j", block(i).alias("left"), F.when(j > i, block(j)).alias("right"))
+        .repartition(*basket, "i", "j")
+        .drop("i", "j")
     )
-    left = placed.select(
-        *basket,
-        F.col("item").alias("item_l"),
-        F.col("block").alias("block_l"),
-        F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("block_r"),
-    )
-    right = placed.select(
-        *basket,
-        F.col("item").alias("item_r"),
-        F.col("block").alias("block_r"),
-        F.explode(F.sequence(F.lit(0), F.col("block"))).alias("block_l"),
-    )
-    joined = left.join(right, [*basket, "block_l", "block_r"], "inner").where(
-        (F.col("block_l") < F.col("block_r")) | (F.col("item_l") < F.col("item_r"))
-    )
-    return joined.select(
-        *basket,
-        F.least("item_l", "item_r").alias("item_1"),
-        F.greatest("item_l", "item_r").alias("item_2"),
+    # A block is paired with the items after each of its own, or with all of another block.
+    after = F.slice("left", F.col("place") + 2, F.lit(block_size))
+    return (
+        small.unionByName(large)
+        .select("*", F.posexplode("left").alias("place", "item_1"))
+        .select(*basket, "item_1", F.explode(F.coalesce("right", after)).alias("item_2"))
     )
 
 
@@ -108,7 +98,9 @@ def item_concurrent(
     lines: DataFrame, item: str = "product", block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
     """Per day and channel, the number of baskets holding each pair of values."""
-    pairs = basket_pairs(basket_items(lines, item), BASKET, block_size)
+    key = F.col(dimension_column(item))
+    bought = with_channel(lines).where(key.isNotNull()).select(*BASKET, key.alias("item"))
+    pairs = basket_pairs(bought, BASKET, block_size)
     return (
         pairs.groupBy("date", "is_online", "item_1", "item_2")
         .agg(F.count(F.lit(1)).alias("orders"))

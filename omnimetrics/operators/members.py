@@ -149,10 +149,16 @@ def _expand_copies(located: DataFrame, chunk: int) -> DataFrame:
 
 
 def intervals_from_index(
-    rows: DataFrame, member_days: DataFrame, site_days: DataFrame, chunk: int = COPY_CHUNK
+    rows: DataFrame,
+    member_days: DataFrame,
+    site_days: DataFrame,
+    chunk: int = COPY_CHUNK,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Intervals of ``rows`` given the active-day index of their members.
 
+    ``keep`` adds the ``order_id`` of each row or its number among equal rows (``copy``).
+
     Only the first row of a member's day (smallest order id, first copy) can
     have a gap: the days since the previous active day.  Every later row of
     that day, a repeated copy included, gets 0.  Repeated rows are counted
@@ -176,6 +182,7 @@ def intervals_from_index(
         ).otherwise(F.lit(0))
 
     return expanded.select(
+        *keep,
         "date",
         "website_name",
         "member_id",
@@ -187,14 +194,55 @@ def intervals_from_index(
 def member_order_interval(orders: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Days since the member's previous order, overall and on the same site.
 
-    Rows are ordered by date, then order_id, within a member.  The gap of a
-    day's first row is the distance to the member's previous active day, so
-    the ordered windows run over distinct active days per member (bounded by
-    the calendar), never over all of a heavy buyer's orders.
+    Rows are ordered by date, then order_id, within a member, so only the first row of a day can
+    have a gap and all others get 0.  Orders are therefore counted per member, site and day; the
+    windows run over those counts, which the calendar bounds whatever a member buys, and each
+    count becomes that many rows again.  Before that the counts are dealt out by day and chunk, so
+    that the rows of a heavy buyer come from many tasks.
     """
+    counted = (
+        member_orders(orders)
+        .groupBy("member_id", "website_name", "date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("order_id").alias("first_order"))
+    )
+    member = Window.partitionBy("member_id").orderBy("date", "first_order")
+    # Rows of one member are together already, so this window needs no shuffle of its own.
+    site = Window.partitionBy("member_id", "website_name").orderBy("date")
+    known, start, last = F.col("member_id").isNotNull(), F.col("start"), F.col("rows")
+    gaps = counted.select(
+        "date",
+        "website_name",
+        "member_id",
+        "rows",
+        F.when(known, F.datediff("date", F.lag("date").over(member))).alias("gap_all"),
+        F.datediff("date", F.lag("date").over(site)).alias("gap"),
+    )
+    step = F.lit(chunk).cast("bigint")
+    dealt = gaps.withColumn("start", F.explode(F.sequence(F.lit(1).cast("bigint"), last, step))).repartition(
+        "member_id", "website_name", "date", "start"
+    )
+    expanded = dealt.withColumn("copy", F.explode(F.sequence(start, F.least(start + (chunk - 1), last))))
+    first = F.col("copy") == 1
+    return expanded.select(
+        "date",
+        "website_name",
+        "member_id",
+        F.when(known, F.when(first, F.col("gap_all")).otherwise(F.lit(0))).alias("interval_all"),
+        F.when(
+            known & F.col("website_name").isNotNull(), F.when(first, F.col("gap")).otherwise(F.lit(0))
+        ).alias("interval"),
+    )
+
+
+def interval_order() -> list[F.Column]:
+    """By day, member and order; rows without a member last, copies after their first."""
+    return [F.col("date"), F.col("member_id").asc_nulls_last(), F.col("order_id"), F.col("copy")]
+
+
+def ordered_intervals(orders: DataFrame) -> DataFrame:
+    """:func:`member_order_interval` with order_id and copy, by which its rows can be sorted."""
     rows = member_orders(orders).select(*INTERVAL_COLUMNS)
-    member_days, site_days = active_day_index(rows)
-    return intervals_from_index(rows, member_days, site_days, chunk)
+    return intervals_from_index(rows, *active_day_index(rows), keep=("order_id", "copy"))
 
 
 def repurchase_interval_histogram(intervals: DataFrame) -> DataFrame:

@@ -30,23 +30,15 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return None
 
 
-def top_k(
-    df: DataFrame,
-    order: list[Column],
-    k: int,
-    rank_name: str = "rank",
-    local_limit: int = DEFAULT_LOCAL_LIMIT,
-) -> DataFrame:
-    """The first ``k`` rows of ``df`` in ``order`` (a total order), numbered from 1."""
-    spark = df.sparkSession
-    if k <= 0:
-        return df.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
-    if k <= local_limit:
-        top = df.orderBy(*order).limit(k)
-        return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
-    if checkpoint_folder(spark) is None:
+def numbered_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """``df`` sorted by ``order`` over all tasks, with each row's number from 1 as a bigint.
+
+    The partitions of the result follow each other in order and are sorted within, so a file
+    written from one holds an unbroken stretch of numbers.
+    """
+    if checkpoint_folder(df.sparkSession) is None:
         raise RuntimeError(
-            "ranking more than local_limit rows needs a checkpoint folder: "
+            "numbering rows over all tasks needs a checkpoint folder: "
             "set spark.checkpoint.dir to a folder shared by the cluster"
         )
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -60,12 +52,27 @@ def top_k(
     for row in sorted(sizes, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))
         running += row["_n"]
-    offset_df = spark.createDataFrame(offsets, "_part int, _offset long")
+    offset_df = df.sparkSession.createDataFrame(offsets, "_part int, _offset long")
     # The offset table has one row per partition of the sorted data.
-    numbered = indexed.join(F.broadcast(offset_df), "_part").withColumn(
-        rank_name,
-        (F.col("_offset") + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1).cast(
-            "int"
-        ),
-    )
-    return numbered.where(F.col(rank_name) <= k).drop("_part", "_mono", "_offset")
+    return indexed.join(F.broadcast(offset_df), "_part").withColumn(
+        name,
+        F.col("_offset") + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1,
+    ).drop("_part", "_mono", "_offset")
+
+
+def top_k(
+    df: DataFrame,
+    order: list[Column],
+    k: int,
+    rank_name: str = "rank",
+    local_limit: int = DEFAULT_LOCAL_LIMIT,
+) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order`` (a total order), numbered from 1."""
+    spark = df.sparkSession
+    if k <= 0:
+        return df.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
+    if k <= local_limit:
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
+    numbered = numbered_in_order(df, order, rank_name)
+    return numbered.where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int"))

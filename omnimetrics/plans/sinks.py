@@ -18,9 +18,11 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from omnimetrics.operators.ranking import numbered_in_order
+
 MANIFEST_SCHEMA = "run_id string, table_name string, path string, row_count bigint, column_count int"
 
 
@@ -118,6 +120,19 @@ def overwrite_table(spark: SparkSession, root: str, name: str, df: DataFrame) ->
     return write_run(spark, root, {name: df}, parallelism=1)[0]
 
 
+def overwrite_sorted(
+    spark: SparkSession, root: str, name: str, df: DataFrame, order: list[Column], position: str = "position"
+) -> WrittenTable:
+    """Replace table ``name`` under ``root`` by ``df``, sorted by ``order`` and numbered from 1.
+
+    Each file holds one unbroken stretch of positions, so a reader of a few values of the first
+    sort column skips all other files and row groups, and a broken-off copy of the table can go on
+    from the last position it has.
+    """
+    numbered = numbered_in_order(df, order, position)
+    return overwrite_table(spark, root, name, numbered.select(position, *df.columns))
+
+
 def write_jdbc_overwrite(
     df: DataFrame,
     url: str,

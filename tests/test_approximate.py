@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from compare import duck_rows
 from pyspark.sql import functions as F
 
 from omnimetrics import jobs
@@ -86,3 +87,12 @@ def test_top_pairs_equal_exact_top_k_even_with_few_seeds(spark, odd):
     for seeds in [30, 200]:
         got = sorted(tuple(r) for r in approximate.approx_top_pairs(lines, 300, seeds, prune_above=0).collect())
         assert got == want
+
+
+def test_daily_active_members_are_close(spark, small):
+    found = {(r[0], r[1]): r[2] for r in jobs.approx_daily_active_members(spark, small).collect()}
+    _, exact = duck_rows(small, """
+        SELECT date, website_name, COUNT(DISTINCT member_id) FROM order_record
+        WHERE is_member AND member_id IS NOT NULL AND website_name IS NOT NULL GROUP BY ALL""")
+    assert found.keys() == {(d, s) for d, s, _ in exact}
+    assert all(abs(found[d, s] - n) <= max(1, 0.05 * n) for d, s, n in exact)

@@ -8,7 +8,7 @@ from omnimetrics import jobs
 from omnimetrics.__main__ import metric_names
 
 WHOLE_RUNS = {"refresh_all", "dimension_fanout", "overwrite_roundtrip", "late_order_quarantine",
-              "frequent_product_sets"}
+              "frequent_product_sets", "sorted_order_intervals"}
 BATCH_METRICS = [name for name in metric_names() if name not in WHOLE_RUNS]
 
 
@@ -34,3 +34,10 @@ def test_trailing_year_filter_reaches_the_scan(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "PushedFilters" in line]
     assert any("GreaterThan(date," in line and "LessThanOrEqual(date," in line for line in scan)
     assert "Subquery" not in plan
+
+
+@pytest.mark.parametrize("name, most", [("member_order_interval", 3), ("product_concurrent", 4)])
+def test_few_exchanges_and_no_joins(spark, small, name, most):
+    plan = _plan(getattr(jobs, name)(spark, small))
+    assert plan.count("Exchange hashpartitioning") <= most
+    assert "Join" not in plan

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from compare import diff
 from pyspark.sql import functions as F
@@ -49,9 +54,30 @@ def test_refresh_all_writes_every_table_once(spark, scratch, odd):
 
 
 def test_refresh_fails_before_writing_on_bad_item(spark, scratch, small):
-    lines = readers.load_purchases(spark, small)
+    source = shutil.copytree(small, f"{scratch}/source")
+    Path(source, "product_item.parquet").rename(f"{scratch}/good-items")
+    spark.createDataFrame([("product",), ("colour",)], "item string").write.parquet(f"{source}/product_item.parquet")
     with pytest.raises(readers.InvalidItemError):
-        readers.check_items(["product", "colour"], lines.columns)
+        refresh.refresh_all(spark, source, f"{scratch}/out", tenant="t1")
+    assert not list(Path(scratch).glob("out/**/*.parquet"))
+
+
+def test_sorted_table_has_unbroken_stretches(spark, scratch, small):
+    """Each file holds consecutive positions and its own range of days."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else one file holds it all
+    jobs.sorted_order_intervals(spark, small, f"{scratch}/sorted")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    [stored] = Path(scratch).glob("sorted/runs/*/order_intervals")
+    parts = []
+    for path in stored.glob("*.parquet"):
+        columns = pq.read_table(path).to_pydict()
+        assert columns["position"] == list(range(columns["position"][0], columns["position"][-1] + 1))
+        assert columns["date"] == sorted(columns["date"])
+        parts.append((columns["position"][0], columns["position"][-1], columns["date"][0], columns["date"][-1]))
+    parts.sort()
+    assert len(parts) > 1 and parts[0][0] == 1
+    for before, after in itertools.pairwise(parts):
+        assert after[0] == before[1] + 1 and before[3] <= after[2]
 
 
 def test_dimension_fanout_reports_two_tables_per_item(spark, scratch, small):
