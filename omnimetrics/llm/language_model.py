@@ -117,9 +117,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     scale = total + 0.5 * (distinct + 1)
     chance = np.log10((seen + 0.5) / scale)
     # The network's last entry stands for the end token, if that is rare, and all rare words.
-    frequent = seen[:VOCABULARY - 1]
+    frequent = seen[:-1][:VOCABULARY - 1]
     rare = max(scale - (frequent + 0.5).sum(), 0.5) / scale
-    shares = np.append(frequent, rare * scale)
+    shares = np.append(frequent + 0.5, rare * scale)
     net = train_network(training, numbers, shares)
     last = len(shares) - 1
 
