@@ -11,6 +11,8 @@ write their tables and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from omnimetrics.operators import (
@@ -25,7 +27,7 @@ from omnimetrics.operators import (
     revenue,
     segments,
 )
-from omnimetrics.plans import refresh, sinks, sql
+from omnimetrics.plans import changes, refresh, sinks, sql
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
 
@@ -385,3 +387,13 @@ def sorted_order_intervals(spark: SparkSession, source: Source, output: str | No
     intervals = members.ordered_intervals(_orders(spark, source))
     sinks.overwrite_sorted(spark, destination, "order_intervals", intervals, members.interval_order())
     return sinks.read_current(spark, destination, "order_intervals").drop("order_id", "copy")
+
+
+def refresh_changes(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: dt.datetime = dt.datetime(2024, 12, 31),
+) -> DataFrame:
+    """Days of each refreshed table that the rows loaded after ``cutoff`` change."""
+    return changes.refresh_changes(spark, source, output or _fresh_destination(spark, "refresh_changes"), cutoff)

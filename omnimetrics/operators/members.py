@@ -37,19 +37,18 @@ def _member_profile(members: DataFrame) -> DataFrame:
     )
 
 
-def member_revenue_info(orders: DataFrame, members: DataFrame) -> DataFrame:
-    """Daily spend per member and channel with gender, age band and new-member flag.
-
-    Gender, age band and the new-member flag depend only on the member and
-    the day, so totals per (date, channel, member) are already the output
-    grain: one aggregate, then a join to the member profile.
-    """
-    per_member_day = (
+def member_day_revenue(orders: DataFrame) -> DataFrame:
+    """Member revenue and orders per (date, channel, member)."""
+    return (
         member_orders(orders)
         .where(F.col("member_id").isNotNull())
         .groupBy("date", is_online().alias("is_online"), "member_id")
         .agg(revenue_sum().alias("revenue"), order_count().alias("orders"))
     )
+
+
+def profiled_revenue(per_member_day: DataFrame, members: DataFrame) -> DataFrame:
+    """:func:`member_day_revenue` with each member's profile on that day; none without a gender."""
     profiled = per_member_day.join(_member_profile(members), "member_id", "left")
     return profiled.where(F.col("gender").isNotNull()).select(
         "date",
@@ -63,6 +62,16 @@ def member_revenue_info(orders: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def member_revenue_info(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """Daily spend per member and channel with gender, age band and new-member flag.
+
+    Gender, age band and the new-member flag depend only on the member and
+    the day, so totals per (date, channel, member) are already the output
+    grain: one aggregate, then a join to the member profile.
+    """
+    return profiled_revenue(member_day_revenue(orders), members)
+
+
 def age_bands(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Age at purchase and its band for every member order row."""
     births = members.select("member_id", "birth_date")

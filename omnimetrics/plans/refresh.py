@@ -63,21 +63,16 @@ def dimension_fanout(
     return sinks.report(spark, written)
 
 
-def metric_tables(
-    orders: DataFrame,
-    members_df: DataFrame,
-    lines: DataFrame,
-    catalog: DataFrame,
-    items: list[str],
+def dated_tables(
+    orders: DataFrame, members_df: DataFrame, lines: DataFrame, items: list[str]
 ) -> dict[str, DataFrame]:
-    """All tables of a refresh, keyed by table name, the heaviest first.
+    """All tables of a refresh with a row per day or order, keyed by table name, the heaviest first.
 
     Writes start in this order, so the long pair and sales jobs begin while
     the short revenue tables fill the remaining cores.
     """
     overview = revenue.revenue_overview(orders, members_df)
-    tables = dimension_tables(lines, items)
-    tables.update({
+    return dimension_tables(lines, items) | {
         "revenue_overview": overview,
         "region_revenue": revenue.region_revenue(orders, members_df),
         "source_revenue": revenue.source_revenue(orders),
@@ -87,9 +82,20 @@ def metric_tables(
         "member_revenue_info": members.member_revenue_info(orders, members_df),
         "member_order_interval": members.member_order_interval(orders),
         "daily_members": members.daily_members(orders, members_df, overview),
-        "product_group": segments.product_group(catalog, lines),
-    })
-    return tables
+    }
+
+
+def metric_tables(
+    orders: DataFrame,
+    members_df: DataFrame,
+    lines: DataFrame,
+    catalog: DataFrame,
+    items: list[str],
+) -> dict[str, DataFrame]:
+    """All tables of a refresh, keyed by table name."""
+    return dated_tables(orders, members_df, lines, items) | {
+        "product_group": segments.product_group(catalog, lines)
+    }
 
 
 def refresh_all(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omnimetrics.operators import revenue
+from omnimetrics.operators import members, revenue
 from omnimetrics.sources import readers
 from omnimetrics.sources.readers import SourceLocation
 from omnimetrics.streaming import metrics, totals
@@ -81,6 +81,22 @@ def stream_hourly_revenue(
     return _run_totals(orders, folders, totals.HOURLY)
 
 
+def stream_member_revenue_info(
+    spark: SparkSession,
+    feed: str,
+    members_source: SourceLocation | str,
+    state: str,
+    max_files_per_trigger: int = 1,
+) -> DataFrame:
+    """Daily spend per member and channel with the member's profile, over all orders so far.
+
+    Only the spend is kept; profiles are joined when the metric is read, so they are always current.
+    """
+    orders = read_feed(spark, feed, "order_record", max_files_per_trigger)
+    spent = _run_totals(orders, StreamState(state), totals.MEMBER_DAY)
+    return members.profiled_revenue(spent, readers.load_members(spark, members_source))
+
+
 def stream_product_sales(
     spark: SparkSession, feed: str, state: str, max_files_per_trigger: int = 1
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from omnimetrics.operators import revenue
+from omnimetrics.operators import members, revenue
 from omnimetrics.plans import sinks
 from omnimetrics.streaming.increments import BATCH, StreamState, compact, read_increments, summed
 from omnimetrics.streaming.metrics import COUNT, MONEY_SUM, sum_fold
@@ -47,6 +47,11 @@ HOURLY = Totals(
     ["date", "website_name", "hour"],
     {"revenue": MONEY_SUM, "orders": COUNT},
 )
+MEMBER_DAY = Totals(
+    members.member_day_revenue,
+    ["date", "is_online", "member_id"],
+    {"revenue": MONEY_SUM, "orders": COUNT},
+)
 
 
 def start_totals(

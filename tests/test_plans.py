@@ -8,7 +8,7 @@ from omnimetrics import jobs
 from omnimetrics.__main__ import metric_names
 
 WHOLE_RUNS = {"refresh_all", "dimension_fanout", "overwrite_roundtrip", "late_order_quarantine",
-              "frequent_product_sets", "sorted_order_intervals"}
+              "frequent_product_sets", "sorted_order_intervals", "refresh_changes"}
 BATCH_METRICS = [name for name in metric_names() if name not in WHOLE_RUNS]
 
 

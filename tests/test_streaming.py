@@ -5,7 +5,7 @@ from __future__ import annotations
 from compare import diff
 from pyspark.sql import functions as F
 
-from omnimetrics.operators import result_sql, revenue
+from omnimetrics.operators import members, result_sql, revenue
 from omnimetrics.plans import incremental
 from omnimetrics.sources import readers
 from omnimetrics.streaming import jobs as stream_jobs
@@ -104,11 +104,13 @@ def test_rows_with_far_off_dates_are_not_lost(spark, scratch, odd):
         "store": stream_jobs.stream_store_revenue(spark, feed, f"{scratch}/far_store"),
         "hourly": stream_jobs.stream_hourly_revenue(spark, feed, f"{scratch}/far_hourly"),
         "overview": stream_jobs.stream_revenue_overview(spark, feed, odd, f"{scratch}/far_overview"),
+        "members": stream_jobs.stream_member_revenue_info(spark, feed, odd, f"{scratch}/far_members"),
     }
     batch = {
         "store": revenue.store_revenue(arrived),
         "hourly": revenue.hourly_revenue(arrived),
         "overview": revenue.revenue_overview(arrived, readers.load_members(spark, odd)),
+        "members": members.member_revenue_info(arrived, readers.load_members(spark, odd)),
     }
     for name, result in streamed.items():
         wanted = batch[name].select(result.columns)
