@@ -27,7 +27,6 @@ FLUSH_WORDS, BATCH_LETTERS = 400_000, 1 << 20
 INVERSE = pow(BASE, -1, 1 << 64)
 _WORD = re.compile("[A-Za-zÀ-ÿ]+")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
-STATES = ["word", "turned", "node", "rest"]
 
 
 def word_counts(docs: DataFrame, typing_errors: int = 97) -> DataFrame:
@@ -46,11 +45,10 @@ def word_counts(docs: DataFrame, typing_errors: int = 97) -> DataFrame:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = Counter(_WORD.findall((text.as_py() or "").translate(_LOWER)))
                 start = zlib.crc32(f"{'' if doc is None else doc}:".encode())
-                for word, n in found.items():
-                    h = zlib.crc32(word.encode(), start)
-                    if h % typing_errors == 0:
-                        at = h % len(word)
-                        word = word[:at] + word[at + 1:]
+                hit = [(w, h) for w in found if (h := zlib.crc32(w.encode(), start)) % typing_errors == 0]
+                cut = [(w[:h % len(w)] + w[h % len(w) + 1:], found.pop(w)) for w, h in hit]
+                seen.update(found)
+                for word, n in cut:
                     seen[word] += n
                 if len(seen) > FLUSH_WORDS:
                     yield part()
@@ -83,8 +81,9 @@ def _tries(words: list[str]) -> Iterator[dict[str, np.ndarray]]:
 
 
 def _piece(t: dict, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Hashes of the letters from low to high, places in the row of all letters."""
-    return mix((t["sums"][high] - t["sums"][low]) * t["back"][low] + (high - low).astype(np.uint64)).view(np.int64)
+    """Hashes of the letters from low to high, places in the row of all letters; each trie has its own."""
+    salt = (high - low + (t["turned"] << 40)).astype(np.uint64)
+    return mix((t["sums"][high] - t["sums"][low]) * t["back"][low] + salt).view(np.int64)
 
 
 def _places(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +99,16 @@ def _steps(left: np.ndarray) -> np.ndarray:
 
 
 def _moves(words: list[str], first: bool) -> Iterator[pa.Table]:
-    """Edges of the tries: over any one letter and the next piece (first), or over a piece alone."""
+    """Edges of the tries: over any one letter and the next piece (first), or over a piece alone.
+
+    An edge is found by its node and its piece, as the combination of both hashes.
+    """
     for t in _tries(words):
         begin, end = t["start"], t["start"] + t["size"]
         word, at = _places(begin + (t["size"] - 1) // 2, end - 1)
         low = at + 1 if first else at
         high = low + _steps(end[word] - low)
-        node = _piece(t, begin[word], at)
-        out = {"turned": np.full(len(at), t["turned"]), "node": node, "piece": _piece(t, low, high),
-               "child": _piece(t, begin[word], high)}
+        out = {"edge": _piece(t, begin[word], at) ^ _piece(t, low, high), "child": _piece(t, begin[word], high)}
         yield pa.table(out | ({"letter": t["letters"][at].astype(np.int32)} if first else {}))
 
 
@@ -138,7 +138,7 @@ def _starts(words: list[str]) -> Iterator[pa.Table]:
             counts = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(at))))).astype(np.int32)
             rest = np.concatenate(pieces)[np.argsort(owner, kind="stable")]
             yield pa.table({
-                "word": names[word], "turned": np.full(len(at), t["turned"]), "node": _piece(t, begin[word], at),
+                "word": names[word], "node": _piece(t, begin[word], at),
                 "after": np.where(inserted, -1, t["letters"][at].astype(np.int64)).astype(np.int32),
                 "rest": pa.ListArray.from_arrays(counts, pa.array(rest))})
 
@@ -149,7 +149,7 @@ def _ends(words: list[str]) -> Iterator[pa.Table]:
     for t in _tries(words):
         node = _piece(t, t["start"], t["start"] + t["size"])
         names = node if names is None else names
-        yield pa.table({"near": names, "turned": np.full(len(node), t["turned"]), "node": node})
+        yield pa.table({"near": names, "node": node})
 
 
 def _each(words: DataFrame, make, schema: str) -> DataFrame:
@@ -174,21 +174,22 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Hashes only lead to the pairs; each is compared letter by letter in the end.
     """
-    edge = "turned boolean, node bigint, piece bigint, child bigint"
-    crossing = _each(words, lambda x: _moves(x, True), f"{edge}, letter int").distinct()
-    onward = written(_each(words, lambda x: _moves(x, False), edge).distinct(), "edges")
-    starts = _each(words, _starts, "word bigint, turned boolean, node bigint, after int, rest array<bigint>")
+    # Dealt out by edge, the tables are made distinct and joined where they are.
+    edges = lambda first, letter: _each(words, lambda x: _moves(x, first), f"edge bigint, child bigint{letter}").repartition(
+        "edge").distinct()
+    onward = written(edges(False, ""), "edges")
+    here = F.col("node").bitwiseXOR(F.col("rest")[0]).alias("edge")
     passed = F.slice("rest", 2, F.greatest(F.size("rest") - 1, F.lit(0))).alias("rest")
-    states = written(starts.withColumn("piece", F.col("rest")[0]).join(
-        crossing, ["turned", "node", "piece"]).where("letter > after").select(
-        "word", "turned", F.col("child").alias("node"), passed), "states")
+    starts = _each(words, _starts, "word bigint, node bigint, after int, rest array<bigint>")
+    states = written(starts.select("word", "after", here, passed).join(edges(True, ", letter int"), "edge").where(
+        "letter > after").select("word", F.col("child").alias("node"), "rest"), "states")
     found = states.where(F.size("rest") == 0)
     while not (states := states.where(F.size("rest") > 0)).isEmpty():
-        states = written(states.withColumn("piece", F.col("rest")[0]).join(
-            onward, ["turned", "node", "piece"]).select("word", "turned", F.col("child").alias("node"), passed), "states")
+        states = written(states.select("word", here, passed).join(onward, "edge").select(
+            "word", F.col("child").alias("node"), "rest"), "states")
         found = found.unionByName(states.where(F.size("rest") == 0))
-    ends = written(_each(words, _ends, "near bigint, turned boolean, node bigint"), "ends")
-    pairs = found.join(ends, ["turned", "node"]).select("word", "near").distinct()
+    ends = written(_each(words, _ends, "near bigint, node bigint"), "ends")
+    pairs = found.join(ends, "node").select("word", "near").distinct()
     names = written(_each(words, lambda x: [pa.table({"id": next(_ends(x))["near"], "text": x})],
                           "id bigint, text string"), "names")
     near = pairs.join(names.select(F.col("id").alias("word"), F.col("text").alias("a")), "word").join(
