@@ -86,15 +86,16 @@ def fit(examples: DataFrame, label: str = "label", shrinkage: float = 0.05) -> Q
     """Fit the model to rows of FEATURES and a label of 0 or 1; other labels are left out.
 
     Spark sums up the moments of all rows, so nothing but one row per class leaves the cluster.
-    A class without examples gets the statistics of the other and an even prior.
+    A class without examples gets the statistics of the other; without any, all scores are 0.5.
     """
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
     moments = {r["label"]: r for r in examples.where(F.col(label).isin(0, 1)).groupBy(
         F.col(label).cast("int").alias("label")).agg(
         F.count("*").alias("n"), *(F.avg(x).alias(x) for x in FEATURES),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}_{j}") for i, j in pairs)).collect()}
-    if not moments:
-        raise ValueError("there are no examples with a label of 0 or 1")
+    if not moments:  # nothing is known, so both classes are equally likely
+        n = len(FEATURES)
+        return QuadraticDiscriminant(np.zeros((2, n)), np.stack((np.eye(n), np.eye(n))), np.log([0.5, 0.5]))
     means, factors, counts = [], [], []
     for k in (0, 1):
         row = moments.get(k) or moments[1 - k]
