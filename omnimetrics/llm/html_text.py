@@ -4,6 +4,10 @@ Every piece of text hangs on a path of tags from the root. Paths of an article c
 punctuated text on few tags; paths of menus and lists carry little on many. Text length and
 punctuation are summed per path, smoothed along the page and fused. The smallest part of the page
 that holds every block above a threshold is the article, and it is returned in full.
+
+Names of classes and tags only support that choice. A part named like an advert or a sidebar is left
+out unless it holds most of the page's weight, and an <article> is believed unless the text around it
+weighs more.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
 #: Elements that never hold an article's text.
 OUTSIDE = frozenset(
-    "nav aside footer form button select menu dialog template noscript head svg canvas object "
+    "nav aside footer button select menu dialog template noscript head svg canvas object "
     "audio video".split())
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
@@ -53,7 +57,7 @@ LANDMARKS = frozenset({"article", "main"})
 
 @dataclass(slots=True)
 class Element:
-    """An element: the number of its path of tags, whether it lies outside the article, and its landmark.
+    """An element: the number of its path of tags, whether it never holds article text, and its landmark.
 
     Elements are numbered as they open; those within it have the numbers after its own, up to last.
     """
@@ -107,24 +111,27 @@ class TagEnds:
         return self.html.find(">", start)
 
 
-def _outside(tag: str, rest: str, landmark: Element | None) -> bool:
+def _role(tag: str, rest: str, landmark: Element | None) -> str:
+    """What an element's tag and attributes tell: "outside", "beside" or "" for the article."""
     if tag in OUTSIDE or tag == "header" and not landmark:
-        return True
+        return "outside"
+    beside = "beside" if tag == "form" else ""
     if not rest or tag in ("html", "body") or tag in LANDMARKS and "comment" not in rest.lower():
-        return False
+        return beside
     values = {name.lower(): "".join(v) for name, *v in reversed(ATTRIBUTE.findall(rest))}
     named = {w for k in ("class", "id", "role")
              for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", values.get(k, "")).lower())}
-    return bool("hidden" in values or values.get("aria-hidden", "").lower() == "true"
-                or UNSEEN.search(values.get("style", "")) or named & {"comment", "comments"}
-                or named & BESIDE and not named & WITHIN)
+    if ("hidden" in values or values.get("aria-hidden", "").lower() == "true"
+            or UNSEEN.search(values.get("style", "")) or named & {"comment", "comments"}):
+        return "outside"
+    return "beside" if named & BESIDE and not named & WITHIN else beside
 
 
-def blocks(html: str) -> list[Block]:
-    """The page's blocks of text, without those that lie outside the article by name."""
+def blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The page's blocks of text, and the elements named like something beside the article."""
     root = Element("", 0, False)
     numbers: dict[tuple[int, str], int] = {}
-    stack, found, parts = [root], [], []
+    stack, found, parts, beside = [root], [], [], []
     at = number = linked = 0
     in_link = False
 
@@ -175,15 +182,61 @@ def blocks(html: str) -> list[Block]:
                 at = close.end() if close else len(html)
             elif tag not in VOID and not rest.endswith("/"):
                 above, number = stack[-1], number + 1
+                role = _role(tag, rest, above.landmark)
                 stack.append(Element(
                     tag, numbers.setdefault((above.path, tag), len(numbers) + 1),
-                    above.outside or _outside(tag, rest, above.landmark),
+                    above.outside or role == "outside",
                     number, parent=above, landmark=above.landmark))
                 if tag in LANDMARKS:
                     stack[-1].landmark = stack[-1]
+                if role == "beside":
+                    beside.append(stack[-1])
     end_block()
     close_from(0)
-    return found
+    return found, beside
+
+
+def ratios(found: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Text length and punctuation per tag of each block's path, fused: smoothed along the page, and alone.
+
+    Text of links has no length.
+    """
+    length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
+    for b in found:
+        path = b.element.path
+        nodes[path] += 1
+        length[path] += len(b.text) - b.linked
+        marks[path] += sum(map(b.text.count, ".,;:!?"))
+    paths = [b.element.path for b in found]
+    per_node = [np.array([sums[p] / nodes[p] for p in paths]) for sums in (length, marks)]
+    kernel = np.array([0.25, 0.5, 1, 0.5, 0.25])
+    smooth = [np.convolve(x, kernel / kernel.sum(), "full")[2:-2] for x in per_node]
+    return smooth[0] * (1 + smooth[1]), per_node[0] * (1 + per_node[1])
+
+
+def _without_parts(found: list[Block], beside: list[Element]) -> list[Block]:
+    """The blocks outside all parts named like something beside the article.
+
+    A part that holds most of the page's weight, and a landmark if the page has any, surrounds the
+    article, whatever its name.
+    """
+    if not beside or not found:
+        return found
+    numbers = np.array([b.element.number for b in found])
+    order = np.argsort(numbers, kind="stable")
+    before = lambda x: np.append(0, np.cumsum(np.asarray(x)[order]))
+    weight = before(ratios(found)[1])
+    landmarks = before([b.element.landmark is not None for b in found])
+    depth = np.zeros(len(found) + 1, dtype=int)
+    for e in beside:
+        first, end = np.searchsorted(numbers[order], (e.number, e.last + 1))
+        around = (end - first > 1 and 2 * (weight[end] - weight[first]) > weight[-1]
+                  and (landmarks[end] > landmarks[first] or not landmarks[-1]))
+        if not around:
+            depth[first] += 1
+            depth[end] -= 1
+    kept = np.sort(order[np.cumsum(depth[:-1]) == 0])
+    return [found[i] for i in kept]
 
 
 def _article(chosen: list[Element]) -> Element:
@@ -204,28 +257,17 @@ def _article(chosen: list[Element]) -> Element:
 
 def main_text(html: str) -> str:
     """The article's text: blocks joined by an empty line, empty if the page has none."""
-    found = blocks(html)
-    if any(b.element.landmark for b in found):
-        candidates = [b for b in found if b.element.landmark]
-    else:
-        candidates = found
+    candidates = _without_parts(*blocks(html))
     if not candidates:
         return ""
-    length, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for b in candidates:
-        path = b.element.path
-        nodes[path] += 1
-        length[path] += len(b.text) - b.linked
-        marks[path] += sum(map(b.text.count, ".,;:!?"))
-    paths = [b.element.path for b in candidates]
-    kernel = np.array([0.25, 0.5, 1, 0.5, 0.25])
-    smooth = lambda ratio: np.convolve(
-        [ratio[p] / nodes[p] for p in paths], kernel / kernel.sum(), "full")[2:-2]
-    fused = smooth(length) * (1 + smooth(marks))
+    fused, alone = ratios(candidates)
+    within = np.array([b.element.landmark is not None for b in candidates])
+    if within.any() and not within.all() and 2 * alone[within].sum() >= alone.sum():
+        candidates = [b for b in candidates if b.element.landmark]
+        fused, alone = ratios(candidates)
     # Smoothing lends weight to a menu beside the article, so a block's own path has to reach the
     # threshold too, if any does.
     least = min(fused.std(), fused.max())
-    alone = np.array([length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p in paths])
     above = fused >= least
     if (above & (alone >= least)).any():
         above &= alone >= least
