@@ -8,6 +8,7 @@ cannot, and each item found is verified by the word n-grams it shares with the p
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnimetrics.llm.common import read_table
+from omnimetrics.llm.common import read_table, written
 from omnimetrics.llm.word_hashes import hash_ngrams, hash_words, text_slices
 
 K1, B = 1.2, 0.75
@@ -37,27 +38,40 @@ def overlap(part: np.ndarray, passage: np.ndarray, ngram: int) -> float | None:
     return float(np.isin(*grams).mean())
 
 
+@dataclass(frozen=True)
+class Rarity:
+    """Number and mean length of all benchmark items, and how many of them hold a word."""
+
+    items: int
+    mean_length: float
+    found: dict[int, int]
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+        """BM25 weights of an item's distinct terms, scaled to sum to 1."""
+        found = np.array([self.found[t] for t in terms.view(np.int64).tolist()], dtype=float)
+        idf = np.log1p((self.items - found + 0.5) / (found + 0.5))
+        weight = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * size / (self.mean_length or 1)))
+        return weight / weight.sum() if size else weight
+
+
 class ItemIndex:
     """Inverted index of benchmark items (item_id, question, answer).
 
     An item's BM25 weights are scaled to sum to 1, so a score tells how much of the item, by
-    weight, a passage holds. Postings are cut into blocks that keep their highest weight.
+    weight, a passage holds. They follow from the whole benchmark, not from the items that share an
+    index. Postings are cut into blocks that keep their highest weight.
     """
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None, str | None]], rarity: Rarity):
         self.items = [(i, _hashes(q or ""), _hashes(a or "")) for i, q, a in items]
         words = [np.concatenate(parts) for _, *parts in self.items]
         self.longest = max((len(w) for w in words), default=0)
-        mean = sum(map(len, words)) / max(len(words), 1)
         counted = [np.unique(w, return_counts=True) for w in words]
-        self.terms, found = np.unique(np.concatenate([t for t, _ in counted] or [np.zeros(
-            0, dtype=np.uint64)]), return_counts=True)
-        idf = np.log1p((len(words) - found + 0.5) / (found + 0.5))
+        self.terms = np.unique(np.concatenate([t for t, _ in counted] or [np.zeros(0, dtype=np.uint64)]))
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for number, ((terms, counts), size) in enumerate(zip(counted, map(len, words), strict=True)):
             at = np.searchsorted(self.terms, terms)
-            weight = idf[at] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * size / mean))
-            for t, w in zip(at, weight / weight.sum() if size else weight, strict=True):
+            for t, w in zip(at, rarity.weights(terms, counts, size), strict=True):
                 postings[t].append((number, float(w)))
         self.numbers = [[n for n, _ in p] for p in postings]
         self.weights = [[w for _, w in p] for p in postings]
@@ -152,7 +166,7 @@ def _search_documents(docs: DataFrame, indexes: list[ItemIndex], ngram: int, thr
                 item, *parts = index.items[number]
                 passage = hashes[cuts[first[p]]:cuts[last[p] + 1]]
                 found = [overlap(x, passage, ngram) for x in parts]
-                if (found[0] if found[0] is not None else found[1] or 0.0) >= min_overlap:
+                if min((x for x in found if x is not None), default=0.0) >= min_overlap:
                     yield p, item, score, *found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,27 +197,50 @@ def _search_documents(docs: DataFrame, indexes: list[ItemIndex], ngram: int, thr
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(search, RESULT)
 
 
+def _item_terms(items: DataFrame) -> DataFrame:
+    """Each item's block, number of words and distinct word hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.concatenate([_hashes(q or ""), _hashes(a or "")])
+                     for q, a in zip(*(batch.column(i).to_pylist() for i in (1, 2)), strict=True)]
+            terms = [np.unique(w).view(np.int64) for w in words]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array(terms, pa.list_(pa.int64()))],
+                names=["block", "size", "terms"])
+
+    return items.select("block", "question", "answer").mapInArrow(
+        count, "block bigint, size bigint, terms array<bigint>")
+
+
 def contaminated(docs: DataFrame, items: DataFrame, ngram: int = 5, threshold: float = 0.6,
                  min_overlap: float = 0.6) -> DataFrame:
     """The benchmark items (item_id, question, answer) found in documents (doc_id, text).
 
     An item is found in a document when a passage holds at least threshold of its BM25 weight and
-    at least min_overlap of the word n-grams of its question (of its answer, if it has no
-    question). Letter case A-Z and white space do not matter. Returns one row per document and
+    at least min_overlap of the word n-grams of its question, and of its answer; a part without
+    words is not asked for. Letter case A-Z and white space do not matter. Returns one row per document and
     item with the best passage's score and both overlaps; a part without words has none. Null and
     blank texts match nothing. Rows that repeat a document or an item are each searched.
 
     The benchmark's indexes go to every task. One beyond INDEX_BYTES of text is searched in blocks of
-    that size, one after another, over all documents.
+    that size, one after another, over all documents. Scores do not depend on the blocks: each word's
+    rarity and the mean length come from all items.
     """
     items = items.select(F.col("item_id").cast("bigint"), "question", "answer")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     blocks = -(-size // INDEX_BYTES) or 1
-    block = F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)))
+    terms = written(_item_terms(items), "item-terms")
+    n, mean = terms.agg(F.count("*"), F.avg("size")).first()
+    found = written(terms.select("block", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("found"), F.collect_set("block").alias("blocks")), "item-words")
     parts = []
     for k in range(blocks):
-        rows = [tuple(r) for r in items.where(block == k).collect()]
-        indexes = [ItemIndex(rows[i:i + INDEX_ITEMS]) for i in range(0, len(rows) or 1, INDEX_ITEMS)]
+        rows = [tuple(r) for r in items.where(F.col("block") == k).drop("block").collect()]
+        own = found.where(F.array_contains("blocks", F.lit(k).cast("bigint"))).select("term", "found")
+        rarity = Rarity(n, mean or 0.0, dict(map(tuple, own.collect())))
+        indexes = [ItemIndex(rows[i:i + INDEX_ITEMS], rarity) for i in range(0, len(rows) or 1, INDEX_ITEMS)]
         parts.append(_search_documents(docs, indexes, ngram, threshold, min_overlap))
     return reduce(DataFrame.unionByName, parts)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -155,7 +156,17 @@ def test_main_text_leaves_out_what_surrounds_the_article():
       <script>if (a < b) "</p>"</script></body></html>"""
     assert main_text(page) == "A & B\n\nOne, two three.\n\nFour."
     assert main_text("") == "" and main_text("<nav>x</nav>") == ""
-    assert main_text("<article><h1>Hi</h1></article><p>Other, longer text, with marks.") == "Hi"
+
+
+def test_weight_of_text_outdoes_names():
+    parts = [f"Part {i} of the text, with marks." for i in range(6)]
+    text, whole = "".join(f"<p>{x}</p>" for x in parts), "\n\n".join(parts)
+    beside = "<nav><a href=x>Home</a></nav><div class=ad>Buy now.</div><div class=sidebar><p>Other<p>Old</div>"
+    assert main_text(f"<body><form action=x>{beside}<div>{text}</div></form></body>") == whole
+    assert main_text(f"<div class='layout sidebar-left'>{beside}<div>{text}</div></div>") == whole
+    teaser = "<article><h2>Teaser</h2><p>Read this.</p></article>"
+    assert main_text(f"<body>{beside}{teaser}<div>{text}</div></body>") == whole
+    assert main_text(f"<body>{beside}<article><p>One, two.</p></article></body>") == "One, two."
 
 
 def test_tags_end_after_long_attribute_values():
@@ -198,7 +209,6 @@ def test_quality_is_learned(spark):
 
 
 def test_counts_score_equals_brute_force(docs):
-    import math
     rows = language_model.score_documents(docs, F.col("doc_id") % 3 > 0).collect()
     tokens = {r["doc_id"]: [*(r["text"] or "").lower().split(), ""] for r in docs.collect()}
     seen = Counter(w for i, x in tokens.items() if i % 3 for w in x)
@@ -265,6 +275,36 @@ def test_benchmark_items_are_found(spark, docs, empty):
     found = decontamination.contaminated(docs.unionByName(leaks), table).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1000 + k, k) for k in range(9)}
     assert decontamination.contaminated(empty, table).isEmpty()
+    assert decontamination.contaminated(docs, table.limit(0)).isEmpty()
+
+
+def test_benchmark_scores_equal_a_plain_search_however_items_are_grouped(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(k, " ".join(rng.choices(WORDS, k=rng.randint(6, 14))), rng.choice(["", " ".join(rng.choices(WORDS, k=3))]))
+             for k in range(60)]
+    texts = [f"{q} {a if k % 3 else ''} {rng.choice(WORDS)}" for k, q, a in items]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    words = [f"{q} {a}".split() for _, q, a in items]
+    mean = sum(map(len, words)) / len(words)
+    found = Counter(w for x in words for w in set(x))
+    grams = lambda x, n: {tuple(x[i:i + n]) for i in range(len(x) - n + 1)}
+    expected = {}
+    for doc, text in enumerate(texts):
+        own = text.split()
+        for (k, *parts), x in zip(items, words, strict=True):
+            weight = {w: math.log1p((len(words) - found[w] + 0.5) / (found[w] + 0.5)) * n * 2.2
+                      / (n + 1.2 * (0.25 + 0.75 * len(x) / mean)) for w, n in Counter(x).items()}
+            score = sum(weight[w] for w in set(own) & set(weight)) / sum(weight.values())
+            shares = [len(g & grams(own, n)) / len(g) for p in parts if p
+                      for n in [min(5, len(p.split()))] for g in [grams(p.split(), n)]]
+            if score >= 0.6 and min(shares) >= 0.6:
+                expected[doc, k] = pytest.approx(score)
+    assert len(expected) > 40
+    for size, limit in ((256, 2 << 20), (7, 2 << 20), (256, 1500)):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", limit)
+        table = spark.createDataFrame(rng.sample(items, 60), "item_id bigint, question string, answer string")
+        assert {(r[0], r[1]): r[2] for r in decontamination.contaminated(df, table).collect()} == expected
 
 
 def test_repeated_lines_equal_brute_force(docs):
