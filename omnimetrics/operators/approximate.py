@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from omnimetrics.functions.expressions import zero_if_null
 from omnimetrics.operators import baskets
 from omnimetrics.operators.members import member_orders
-from omnimetrics.operators.ranking import DEFAULT_LOCAL_LIMIT, top_k
+from omnimetrics.operators.ranking import checkpointed
 from omnimetrics.operators.segments import HOT_SHARE_DIVISOR, product_periods
 
 # Log2 of the number of sketch registers: 2^14 gives about 0.8% relative
@@ -76,17 +76,31 @@ def approx_interval_quantiles(intervals: DataFrame, accuracy: int = QUANTILE_ACC
     )
 
 
-def approx_hot_products(lines: DataFrame, local_limit: int = DEFAULT_LOCAL_LIMIT) -> DataFrame:
-    """The top fifth of products by trailing-year sales.
+def approx_hot_products(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """About the top fifth of products by trailing-year sales, with their exact sales.
 
-    The ranking is exact and distributed (see :mod:`omnimetrics.operators.ranking`),
-    which meets any tolerance on the set; only one count per partition of the
-    sorted products reaches the driver.
+    A quantile summary gives the sales at which the top fifth ends, so no product is sorted.
+    Products that tie at that value are cut by a quantile of their ids.  Each cut is off by at
+    most n / ``accuracy`` places.
     """
-    periods = product_periods(lines).select("product_id", "sales")
-    k = periods.count() // HOT_SHARE_DIVISOR
-    order = [F.col("sales").desc(), F.col("product_id").asc()]
-    return top_k(periods, order, k, "rank", local_limit).select("product_id", "sales")
+    products = checkpointed(product_periods(lines).select("product_id", "sales"))
+    n = products.count()
+    k = n // HOT_SHARE_DIVISOR
+    if k == 0:
+        return products.limit(0)
+
+    def value_at(place: int, rows: DataFrame, total: int, column: F.Column) -> float:
+        return rows.select(F.percentile_approx(column, (place - 0.5) / total, accuracy)).first()[0]
+
+    least_first = -F.col("sales").cast("double")
+    edge = value_at(k, products, n, least_first)
+    tie = least_first == edge
+    above, tied = products.select(F.count_if(least_first < edge), F.count_if(tie)).first()
+    chosen = least_first < edge
+    if above < k:
+        last = value_at(min(k - above, tied), products.where(tie), tied, F.col("product_id"))
+        chosen |= tie & (F.col("product_id") <= last)
+    return products.where(chosen)
 
 
 def default_min_baskets(basket_count: int, share: float = 0.001, floor: int = 2) -> int:

@@ -1,33 +1,36 @@
-"""Exact global top-k with a data-dependent k.
+"""Exact ranking of all rows, spread over all tasks.
 
-``k`` is at most ``local_limit``: Spark's TakeOrderedAndProject keeps a
-bounded heap per task and merges k rows in one task, which is cheap.
-
-Beyond that, the rows are range-partitioned and sorted by the ranking key
-(a distributed sort), written to the session's checkpoint folder so that the
-partitioning and in-partition order are fixed, and numbered by adding each
-partition's offset to the row's position inside the partition.  Only one
-count per partition reaches the driver.
+The rows are range-partitioned and sorted by the ranking key (a distributed
+sort), written to the session's checkpoint folder so that the partitioning and
+in-partition order are fixed, and numbered by adding each partition's offset to
+the row's position inside the partition.  Only one count per partition reaches
+the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_LOCAL_LIMIT = 1_000_000
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the session's checkpoint folder.
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The reliable checkpoint folder the session names, if any."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        spark.sparkContext.setCheckpointDir(named)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    Executors share the folder, named by spark.checkpoint.dir or setCheckpointDir.  Only a
+    single-machine session may lack both; it gets a temporary folder.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = f"file://{tempfile.mkdtemp(prefix='omnimetrics-')}"
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
 
 
 def numbered_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -36,12 +39,12 @@ def numbered_in_order(df: DataFrame, order: list[Column], name: str = "position"
     The partitions of the result follow each other in order and are sorted within, so a file
     written from one holds an unbroken stretch of numbers.
     """
-    if checkpoint_folder(df.sparkSession) is None:
-        raise RuntimeError(
-            "numbering rows over all tasks needs a checkpoint folder: "
-            "set spark.checkpoint.dir to a folder shared by the cluster"
-        )
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    return ranked(df, order, name)[0]
+
+
+def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> tuple[DataFrame, int]:
+    """``df`` numbered as by :func:`numbered_in_order`, and its number of rows."""
+    ordered = checkpointed(df.orderBy(*order))
     indexed = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -54,25 +57,8 @@ def numbered_in_order(df: DataFrame, order: list[Column], name: str = "position"
         running += row["_n"]
     offset_df = df.sparkSession.createDataFrame(offsets, "_part int, _offset long")
     # The offset table has one row per partition of the sorted data.
-    return indexed.join(F.broadcast(offset_df), "_part").withColumn(
+    numbered = indexed.join(F.broadcast(offset_df), "_part").withColumn(
         name,
         F.col("_offset") + F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33) + 1,
     ).drop("_part", "_mono", "_offset")
-
-
-def top_k(
-    df: DataFrame,
-    order: list[Column],
-    k: int,
-    rank_name: str = "rank",
-    local_limit: int = DEFAULT_LOCAL_LIMIT,
-) -> DataFrame:
-    """The first ``k`` rows of ``df`` in ``order`` (a total order), numbered from 1."""
-    spark = df.sparkSession
-    if k <= 0:
-        return df.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
-    if k <= local_limit:
-        top = df.orderBy(*order).limit(k)
-        return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
-    numbered = numbered_in_order(df, order, rank_name)
-    return numbered.where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int"))
+    return numbered, running

@@ -21,7 +21,7 @@ from omnimetrics.functions.expressions import (
     UNSOLD_LABEL,
     zero_if_null,
 )
-from omnimetrics.operators.ranking import DEFAULT_LOCAL_LIMIT, top_k
+from omnimetrics.operators.ranking import ranked
 
 # Share of sold products labelled hot, growth ratio and the length of each growth period.
 HOT_SHARE_DIVISOR = 5
@@ -97,7 +97,7 @@ def growth_condition(recent: Column, previous: Column) -> Column:
     )
 
 
-def _growing(periods: DataFrame) -> Column:
+def _is_growing() -> Column:
     had_line = F.col("recent_sales").isNotNull() | F.col("previous_sales").isNotNull()
     return had_line & growth_condition(F.col("recent_sales"), F.col("previous_sales"))
 
@@ -105,61 +105,39 @@ def _growing(periods: DataFrame) -> Column:
 def growing_products(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Products whose last 90 days sold at least 1.5 times the 90 days before."""
     periods = product_periods(lines, as_of)
-    return periods.where(_growing(periods)).select("product_id", "recent_sales", "previous_sales")
+    return periods.where(_is_growing()).select("product_id", "recent_sales", "previous_sales")
 
 
 def _hot_order() -> list[Column]:
     return [F.col("sales").desc(), F.col("product_id").asc()]
 
 
-def hot_products(
-    lines: DataFrame,
-    as_of: dt.date | None = None,
-    local_limit: int = DEFAULT_LOCAL_LIMIT,
-    latest=_UNSET,
-) -> DataFrame:
-    """The top floor(n/5) products by trailing-year sales, ties to the lower id.
+def ranked_periods(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """:func:`product_periods` with each product's ``rank`` by year sales and whether it is ``hot``.
 
-    ``n`` is counted first (one number reaches the driver), since it fixes k.
+    The top floor(n/5) of the n products are hot; ties go to the lower id.  The year is summed up
+    once, for the ranking and for all columns.
     """
-    periods = product_periods(lines, as_of, latest).select("product_id", "sales")
-    k = periods.count() // HOT_SHARE_DIVISOR
-    return top_k(periods, _hot_order(), k, "rank", local_limit).select(
-        "product_id", "sales", "rank"
-    )
+    numbered, n = ranked(product_periods(lines, as_of), _hot_order())
+    return numbered.withColumn("hot", F.col("rank") <= n // HOT_SHARE_DIVISOR)
 
 
-def label_products(
-    catalog: DataFrame,
-    periods: DataFrame,
-    hot: DataFrame,
-) -> DataFrame:
-    """Attach the first label that applies to every catalog product."""
-    flags = periods.select("product_id", _growing(periods).alias("growing"), F.lit(True).alias("sold"))
-    hot_ids = hot.select("product_id", F.lit(True).alias("hot"))
-    labelled = catalog.select("product_id").join(flags, "product_id", "left").join(
-        hot_ids, "product_id", "left"
-    )
+def hot_products(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """The top fifth of products by trailing-year sales, ranked from 1."""
+    return ranked_periods(lines, as_of).where("hot").select("product_id", "sales", F.col("rank").cast("int"))
+
+
+def product_group(catalog: DataFrame, lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Label every catalog product with the first that applies: unsold, hot, growing or niche."""
+    flags = ranked_periods(lines, as_of).select("product_id", "hot", _is_growing().alias("growing"))
     group = (
-        F.when(F.col("sold").isNull(), F.lit(UNSOLD_LABEL))
+        F.when(F.col("hot").isNull(), F.lit(UNSOLD_LABEL))
         .when(F.col("hot"), F.lit(HOT_LABEL))
         .when(F.col("growing"), F.lit(GROWING_LABEL))
         .otherwise(F.lit(NICHE_LABEL))
     )
-    return labelled.select("product_id", group.alias("group"))
-
-
-def product_group(
-    catalog: DataFrame,
-    lines: DataFrame,
-    as_of: dt.date | None = None,
-    local_limit: int = DEFAULT_LOCAL_LIMIT,
-) -> DataFrame:
-    """Label every catalog product unsold, hot, growing or niche."""
-    latest = latest_sale_day(lines, as_of)
-    periods = product_periods(lines, as_of, latest)
-    hot = hot_products(lines, as_of, local_limit, latest)
-    return label_products(catalog, periods, hot)
+    return catalog.select("product_id").join(flags, "product_id", "left").select(
+        "product_id", group.alias("group"))
 
 
 def product_group_as_of(

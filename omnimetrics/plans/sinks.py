@@ -7,7 +7,11 @@ to ``{root}/manifest``.  Readers take the newest run in the manifest, so they
 see either the previous complete run or the new one, never a mix, and a run
 that stops before its manifest leaves the previous run current.
 
-Row counts come from an :class:`~pyspark.sql.Observation` attached to the
+A table with a ``date`` column can be stored by month, with one manifest row per
+month: a later run writes only the months it changes and names the untouched
+folders of earlier runs for the others.
+
+Row counts of whole tables come from an :class:`~pyspark.sql.Observation` attached to the
 write, so counting costs no second pass over the data.
 """
 
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from omnimetrics.operators.ranking import numbered_in_order
 
+MONTH = "_month"
 MANIFEST_SCHEMA = "run_id string, table_name string, path string, row_count bigint, column_count int"
 
 
@@ -74,11 +79,53 @@ def write_run(
         written = list(
             pool.map(lambda item: write_observed(item[1], _run_path(root, run_id, item[0]), item[0]), jobs)
         )
+    _publish(spark, root, run_id, written)
+    return written
+
+
+def _publish(spark: SparkSession, root: str, run_id: str, written: list[WrittenTable]) -> None:
+    """Make a run current by naming all of its tables in the manifest."""
     manifest = spark.createDataFrame(
         [(run_id, w.table_name, w.path, w.row_count, w.column_count) for w in written],
         MANIFEST_SCHEMA,
     )
     manifest.coalesce(1).write.mode("append").parquet(_manifest_path(root))
+
+
+def month_name(date: Column) -> Column:
+    """The name under which a month is stored; rows without a date share one."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
+def write_months(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    df: DataFrame,
+    months: list[str] | None = None,
+    others: dict[str, DataFrame] | None = None,
+) -> list[WrittenTable]:
+    """Replace the named ``months`` (None: all) of a table stored by month by the rows of ``df``.
+
+    Folders of other months are neither read nor written.  ``others`` are small tables that change
+    together with it.  Months go to tasks whole, except that adaptive execution splits large ones.
+    Returns one entry per month of the table and one per other table.
+    """
+    run_id = new_run_id()
+    path = _run_path(root, run_id, name)
+    kept = [] if months is None else [
+        w for w in _stored(spark, root, name) if w.path.rpartition(f"/{MONTH}=")[2] not in months]
+    df.withColumn(MONTH, month_name(F.col("date"))).hint("rebalance", MONTH).write.mode(
+        "errorifexists").partitionBy(MONTH).parquet(path)
+    schema = df.withColumn(MONTH, F.lit("")).schema
+    counts = spark.read.schema(schema).parquet(path).groupBy(MONTH).count().collect()
+    written = kept + [
+        WrittenTable(name, f"{path}/{MONTH}={r[MONTH]}", r["count"], len(df.columns)) for r in counts]
+    if not written:
+        # A table without rows still needs a file that tells its columns.
+        written = [write_observed(df.limit(0), f"{path}/{MONTH}=", name)]
+    written += [write_observed(t, _run_path(root, run_id, n), n) for n, t in (others or {}).items()]
+    _publish(spark, root, run_id, written)
     return written
 
 
@@ -99,12 +146,21 @@ def current_run(spark: SparkSession, root: str) -> DataFrame:
     return manifest.where(F.col("run_id") == latest)
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The named table as of the newest complete run."""
-    rows = current_run(spark, root).where(F.col("table_name") == table).select("path").collect()
+def _stored(spark: SparkSession, root: str, table: str) -> list[WrittenTable]:
+    """What the newest complete run names for a table: one entry, or one per month."""
+    rows = current_run(spark, root).where(F.col("table_name") == table).drop("run_id").collect()
     if not rows:
         raise FileNotFoundError(f"no complete run of {table} under {root}")
-    return spark.read.parquet(rows[0]["path"])
+    return [WrittenTable(**r.asDict()) for r in rows]
+
+
+def read_current(spark: SparkSession, root: str, table: str, months: list[str] | None = None) -> DataFrame:
+    """The named table as of the newest complete run; of one stored by month, only ``months`` if given."""
+    paths = [w.path for w in _stored(spark, root, table)]
+    if months is None:
+        return spark.read.parquet(*paths)
+    own = [p for p in paths if p.rpartition(f"/{MONTH}=")[2] in months]
+    return spark.read.parquet(*own) if own else spark.read.parquet(paths[0]).limit(0)
 
 
 def report(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import pytest
 from compare import duck_rows
 from pyspark.sql import functions as F
 
@@ -75,6 +76,19 @@ def test_approx_hot_products_equals_exact_set(spark, odd):
     assert {r["product_id"] for r in jobs.approx_hot_products(spark, odd).collect()} == exact
 
 
+@pytest.mark.parametrize("distinct, accuracy", [(1, 10_000), (40, 10_000), (10**9, 10_000), (10**9, 2000), (1, 2000)])
+def test_approx_hot_products_are_off_by_one_percent_at_most(spark, distinct, accuracy):
+    """Equal sales of all products, many ties, and next to none, with coarse summaries."""
+    lines = spark.range(20_003).select(
+        F.col("id").alias("product_id"), F.lit("2024-01-01").cast("date").alias("date"),
+        (F.xxhash64("id") % distinct).cast("decimal(18,2)").alias("sales"))
+    order = sorted(((-r["sales"], r["product_id"]) for r in lines.collect()))
+    place = {p: i + 1 for i, (_, p) in enumerate(order)}
+    found = {place[r["product_id"]] for r in approximate.approx_hot_products(lines, accuracy).collect()}
+    assert max(found) <= math.ceil(1.01 * 4000)
+    assert found >= set(range(1, math.floor(0.99 * 4000) + 1))
+
+
 def test_top_pairs_equal_exact_top_k_even_with_few_seeds(spark, odd):
     lines = spark.read.parquet(f"{odd}/purchase_record.parquet")
     exact = (

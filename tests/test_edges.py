@@ -93,17 +93,14 @@ def test_hot_needs_five_products_and_breaks_ties_by_id(spark):
     assert rows(segments.hot_products(five).select("product_id", "rank")) == [(8, 1)]
 
 
-def test_distributed_top_k_equals_local(spark):
+def test_distributed_ranking_equals_a_sorted_list(spark):
     random.seed(7)
     data = [(i, random.randint(0, 40)) for i in range(3000)]
     df = spark.createDataFrame(data, "product_id long, sales long").repartition(6)
-    order = [F.col("sales").desc(), F.col("product_id").asc()]
-    local = rows(ranking.top_k(df, order, 700))
-    spread = rows(ranking.top_k(df, order, 700, local_limit=10))
-    brute = sorted(data, key=lambda r: (-r[1], r[0]))[:700]
-    assert local == spread == sorted(
-        [(p, s, i + 1) for i, (p, s) in enumerate(brute)], key=repr
-    )
+    ranked, n = ranking.ranked(df, [F.col("sales").desc(), F.col("product_id").asc()])
+    brute = sorted(data, key=lambda r: (-r[1], r[0]))
+    assert n == 3000
+    assert rows(ranked) == sorted([(p, s, i + 1) for i, (p, s) in enumerate(brute)], key=repr)
 
 
 def _brute_pairs(items):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from compare import diff
 from pyspark.sql import functions as F
 
@@ -75,6 +77,23 @@ def test_incremental_runs_match_full_recomputation(spark, scratch, odd):
     assert diff(sales, odd, result_sql("product_sales")) is None
 
 
+def test_incremental_sales_leave_other_months_alone(spark, scratch, small):
+    lines = readers.load_table(spark, small, "purchase_record")
+    day = lines.select(F.max("date")).first()[0]
+    late = lines.where(F.col("date") == day).withColumn("updated_at", F.lit("2100-01-01").cast("timestamp_ntz"))
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(scratch).glob("runs/*/product_sales/**/*.parquet")}
+    incremental.initial_product_sales(spark, scratch, lines.where(F.col("date") != day))
+    before = files()
+    sales = incremental.update_product_sales(spark, scratch, lines.where(F.col("date") != day).unionByName(late))
+    assert diff(sales, small, result_sql("product_sales")) is None
+    after = files()
+    assert before.items() <= after.items()
+    assert {p.parent.name for p in after.keys() - before.keys()} == {f"_month={day:%Y-%m}"}
+    assert len(before) == len({p.parent for p in before})
+    again = incremental.update_product_sales(spark, scratch, lines)
+    assert files() == after and again.count() == sales.count()
+
+
 def test_totals_survive_restart(spark, scratch, odd):
     feed, state = f"{scratch}/stores", f"{scratch}/store_state"
     slices = list(_slices(readers.load_orders(spark, odd), 4))
