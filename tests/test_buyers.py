@@ -55,6 +55,16 @@ def test_probabilities_beat_the_average(spark, data_root, as_of):
     assert before.toPandas().set_index("member_id").probability.sub(scored).abs().max() < 1e-12
 
 
+def test_buyers_of_many_products_look_at_few_neighbours(spark):
+    """Each of 300 owned products has 300 neighbours, yet the ten best are among the first few."""
+    owned = spark.range(300).select(F.lit(1).alias("member_id"), F.col("id").alias("product_id"))
+    places = F.explode(F.sequence(F.lit(1), F.lit(300))).alias("place")
+    neighbours = spark.range(300).select(F.col("id").alias("product_id"), places).select(
+        "*", (1000 + F.col("product_id") + F.col("place")).alias("other"), (1 / F.col("place")).alias("similarity"))
+    bounds = recommendations.search_bounds(owned, neighbours, 10)
+    assert bounds.agg(F.count("*"), F.max("reach"), F.min("floor")).first()[:] == (300, 1, 1.0)
+
+
 def test_probabilities_without_history(spark):
     orders = frame(spark, "order_record", """
         order_id;date;is_member;member_id
