@@ -55,6 +55,8 @@ def test_refresh_all_writes_every_table_once(spark, scratch, odd):
 
 def test_refresh_fails_before_writing_on_bad_item(spark, scratch, small):
     source = shutil.copytree(small, f"{scratch}/source")
+    for copied in (Path(source), Path(source, "product_item.parquet")):
+        copied.chmod(0o755)  # the tables may be read-only, and so are their copies
     Path(source, "product_item.parquet").rename(f"{scratch}/good-items")
     spark.createDataFrame([("product",), ("colour",)], "item string").write.parquet(f"{source}/product_item.parquet")
     with pytest.raises(readers.InvalidItemError):
