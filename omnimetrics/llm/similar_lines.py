@@ -11,6 +11,7 @@ highest bits, then a hash of the word, so that plain sorting orders them by rari
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,18 @@ def _rarity(lines: DataFrame) -> Column:
 def _codes(line: Column, rarity: Column) -> Column:
     """The line's distinct words as sorted numbers, rarest first."""
 
-    def code(word: Column) -> Column:
-        number = F.xxhash64(word)
+    def code(number: Column) -> Column:
         rank = F.get(rarity, F.pmod(number, F.lit(RARITY_CELLS)).cast("int")).cast("bigint")
         return F.shiftleft(rank, HASH_BITS).bitwiseOR(F.shiftrightunsigned(number, 64 - HASH_BITS))
 
-    return F.array_sort(F.array_distinct(F.transform(words(line), code)))
+    hashes = F.transform(words(line), lambda word: F.xxhash64(word))
+    return F.sort_array(F.array_distinct(F.transform(hashes, code)))
 
 
-def _bits(codes: Column, shift: int) -> Column:
-    return F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"),
-                        F.shiftright(code, shift).bitwiseAND(F.lit(63)).cast("int"))))
+def _flips(codes: Column, flip: Callable[[Column], Column]) -> Column:
+    """64 bits, of which each word turns over one where flip gives 1 for it."""
+    return F.aggregate(codes, F.lit(0).cast("bigint"), lambda bits, code: bits.bitwiseXOR(
+        F.call_function("shiftleft", flip(code), code.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -59,54 +60,56 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     similarity of their sets of words reaches the threshold, whatever became of the earlier line
     itself. Lines without words are never repeats. Rows need a doc_id.
     """
-    lines = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint"),
-        F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("place", "line"))
+    known = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    lines = known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
+        F.col("line").rlike(r"\S"))
     rarity = _rarity(lines)
-    coded = lines.select("doc_id", "place", _codes(F.col("line"), rarity).alias("codes")).where(
-        F.size("codes") > 0)
-    # Equal sets are settled first; only the earliest line of each goes on.
-    keyed = written(coded.select(
+    codes = F.col("codes")
+    # The join needs only some bits of a word: two words that share them cost a comparison.
+    rarest = F.slice(codes, 1, (F.size(codes) - F.ceil(F.size(codes) * F.lit(similarity) - 1e-9) + 1).cast("int"))
+    keyed = written(lines.select("doc_id", "place", _codes(F.col("line"), rarity).alias("codes")).select(
         "doc_id", "place", F.xxhash64("codes").alias("set"), F.size("codes").alias("n"),
-        F.slice("codes", 1, (F.size("codes") - F.ceil(
-            F.size("codes") * F.lit(similarity) - 1e-9) + 1).cast("int")).alias("prefix"),
-        _bits(F.col("codes"), 0).alias("bits0"), _bits(F.col("codes"), 6).alias("bits1")), "lines")
+        F.transform(rarest, lambda code: code.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
+        _flips(codes, lambda _: F.lit(1).cast("bigint")).alias("bits0"),
+        _flips(codes, lambda code: F.shiftright(code, 6).bitwiseAND(F.lit(1).cast("bigint"))).alias("bits1")), "lines")
+    # Equal sets are settled first: all but the earliest line of each are repeats.
     earliest = written(keyed.groupBy("set").agg(
         F.min(F.struct("doc_id", "place")).alias("at")).select("set", "at.*"), "line-sets")
+    place = ["set", "doc_id", "place"]
+    copies = keyed.select(place).join(earliest, place, "left_anti").select("doc_id", "place")
 
-    entries = keyed.join(earliest, ["set", "doc_id", "place"]).select(
-        "doc_id", "place", "n", "bits0", "bits1", F.posexplode("prefix").alias("i", "code"))
+    entries = keyed.join(earliest, place).select(
+        "doc_id", "place", "n", F.col("bits0").bitwiseXOR(F.col("bits1")).alias("bits0"), "bits1",
+        F.posexplode("prefix").alias("i", "code"))
     a, b = entries.alias("a"), entries.alias("b")
     size, other = F.col("a.n"), F.col("b.n")
     needed = F.ceil((size + other) * F.lit(similarity / (1 + similarity)) - 1e-9)
+    # Words of both lines turn a bit over twice, so no more bits differ than words do, however long the lines.
     differ = (F.bit_count(F.col("a.bits0").bitwiseXOR(F.col("b.bits0")))
               + F.bit_count(F.col("a.bits1").bitwiseXOR(F.col("b.bits1"))))
     pairs = written(a.join(b, (F.col("a.code") == F.col("b.code"))
-        & (F.struct("a.doc_id", "a.place") < F.struct("b.doc_id", "b.place"))
+        & ((F.col("a.doc_id") < F.col("b.doc_id"))
+           | (F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.place") < F.col("b.place")))
         & (F.least(size, other) >= F.greatest(size, other) * similarity - 1e-9)
-        & (F.least(size - F.col("a.i"), other - F.col("b.i")) + F.least("a.i", "b.i") >= needed)
-        & (differ / 2 <= size + other - 2 * needed),
+        & (differ <= size + other - 2 * needed)
+        & (F.least(size - F.col("a.i"), other - F.col("b.i")) + F.least("a.i", "b.i") >= needed),
     ).select(F.struct("a.doc_id", "a.place").alias("first"),
              F.struct("b.doc_id", "b.place").alias("later")).distinct(), "line-pairs")
 
     # Only the lines of candidate pairs are read again, for their full sets.
-    wanted = written(pairs.select(F.explode(F.array("first", "later")).alias("at")).select(
-        "at.*").distinct(), "candidate-lines")
+    wanted = written(pairs.select(F.explode(F.array("first", "later")).alias("at")).groupBy("at.doc_id").agg(
+        F.collect_set("at.place").alias("places")), "candidate-lines")
+    line = F.get(F.split("text", "\n"), F.col("place"))
     full = written(
-        lines.join(wanted, ["doc_id", "place"]).select(
-            F.struct("doc_id", "place").alias("at"), _codes(F.col("line"), rarity).alias("codes")),
+        known.join(wanted, "doc_id").select("doc_id", "text", F.explode("places").alias("place")).select(
+            F.struct("doc_id", "place").alias("at"), _codes(line, rarity).alias("codes")),
         "candidate-sets")
     common = F.size(F.array_intersect("x", "y"))
     similar = pairs.join(full.select(F.col("at").alias("first"), F.col("codes").alias("x")), "first").join(
         full.select(F.col("at").alias("later"), F.col("codes").alias("y")), "later").where(
         common >= F.lit(similarity) * (F.size("x") + F.size("y") - common) - 1e-9).select(
         "later.*").distinct()
-    # Every line whose set is not its first is a repeat, and so is every line of a similar set.
-    found = written(earliest.join(similar.withColumn("repeats", F.lit(True)), ["doc_id", "place"], "left")
-                    .withColumnsRenamed({"doc_id": "first_id", "place": "first_place"}), "line-verdicts")
-    return keyed.select("doc_id", "place", "set").join(found, "set").where(
-        F.col("repeats") | (F.col("doc_id") != F.col("first_id")) | (F.col("place") != F.col("first_place"))
-    ).select("doc_id", F.col("place").alias("line"))
+    return copies.unionByName(similar).withColumnRenamed("place", "line")
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

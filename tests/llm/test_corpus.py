@@ -316,3 +316,21 @@ def test_repeated_lines_equal_brute_force(docs):
                     expected.add((r["doc_id"], i))
                 earlier.append(own)
     assert {(r[0], r[1]) for r in similar_lines.repeated_lines(docs).collect()} == expected
+
+
+def test_long_lines_that_share_rare_words_are_not_paired(spark, monkeypatch):
+    # Made-up lines of 150 words, of which each two share four rare ones.
+    rng, pairs = random.Random(5), []
+    rows = [(i, " ".join([f"rare{k}" for k in range(4)] + [f"w{rng.randrange(3000)}" for _ in range(150)]))
+            for i in range(80)]
+    rows.append((80, rows[0][1] + " more"))
+
+    def spied(df, name):
+        table = written(df, name)
+        pairs.extend(table.collect() if name == "line-pairs" else [])
+        return table
+
+    monkeypatch.setattr(similar_lines, "written", spied)
+    found = similar_lines.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [tuple(r) for r in found.collect()] == [(80, 0)]
+    assert len(pairs) < 30
