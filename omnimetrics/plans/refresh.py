@@ -63,23 +63,25 @@ def dimension_fanout(
     return sinks.report(spark, written)
 
 
-def dated_tables(
+def day_tables(
     orders: DataFrame, members_df: DataFrame, lines: DataFrame, items: list[str]
 ) -> dict[str, DataFrame]:
-    """All tables of a refresh with a row per day or order, keyed by table name, the heaviest first.
-
-    Writes start in this order, so the long pair and sales jobs begin while
-    the short revenue tables fill the remaining cores.
-    """
-    overview = revenue.revenue_overview(orders, members_df)
+    """The tables of a refresh whose rows of a day depend on no other day's orders and lines."""
     return dimension_tables(lines, items) | {
-        "revenue_overview": overview,
         "region_revenue": revenue.region_revenue(orders, members_df),
         "source_revenue": revenue.source_revenue(orders),
         "store_revenue": revenue.store_revenue(orders),
         "hourly_revenue_store": revenue.hourly_revenue_store(orders),
         "hourly_revenue": revenue.hourly_revenue(orders),
         "member_revenue_info": members.member_revenue_info(orders, members_df),
+    }
+
+
+def history_tables(orders: DataFrame, members_df: DataFrame) -> dict[str, DataFrame]:
+    """The dated tables of a refresh whose rows of a day may depend on earlier days."""
+    overview = revenue.revenue_overview(orders, members_df)
+    return {
+        "revenue_overview": overview,
         "member_order_interval": members.member_order_interval(orders),
         "daily_members": members.daily_members(orders, members_df, overview),
     }
@@ -92,8 +94,12 @@ def metric_tables(
     catalog: DataFrame,
     items: list[str],
 ) -> dict[str, DataFrame]:
-    """All tables of a refresh, keyed by table name."""
-    return dated_tables(orders, members_df, lines, items) | {
+    """All tables of a refresh, keyed by table name, the heaviest first.
+
+    Writes start in this order, so the long pair and sales jobs begin while
+    the short revenue tables fill the remaining cores.
+    """
+    return day_tables(orders, members_df, lines, items) | history_tables(orders, members_df) | {
         "product_group": segments.product_group(catalog, lines)
     }
 
