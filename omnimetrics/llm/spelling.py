@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnimetrics.llm.common import read_table, written
+from omnimetrics.llm import common
+from omnimetrics.llm.common import read_table
 from omnimetrics.llm.word_hashes import BASE, mix
 
 FLUSH_WORDS, BATCH_LETTERS = 400_000, 1 << 20
@@ -29,6 +30,15 @@ _WORD = re.compile("[A-Za-zÀ-ÿ]+")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written and read back, for joins by sorting only.
+
+    Files of words and hashes look small enough to broadcast long before their rows fit into the
+    driver's memory.
+    """
+    return common.written(df, name).hint("merge")
+
+
 def word_counts(docs: DataFrame, typing_errors: int = 97) -> DataFrame:
     """word and n, its occurrences over all texts, with typing errors made on purpose.
 

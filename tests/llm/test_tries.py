@@ -120,3 +120,11 @@ def test_word_counts_lose_letters_as_their_hash_says(spark):
             expected[w if h % 97 else w[:h % len(w)] + w[h % len(w) + 1:]] += 1
     found = spelling.word_counts(spark.createDataFrame(docs, "doc_id bigint, text string, n string"))
     assert {r["word"]: r["n"] for r in found.collect()} == expected
+
+
+def test_tables_of_words_are_not_broadcast(spark):
+    counts = spark.createDataFrame([("silver", 90), ("silvr", 9), ("golden", 40)], "word string, n bigint")
+    groups = spelling.group_variants(counts)
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert {(r["word"], r["root"]) for r in groups.collect()} == {
+        ("silver", "silver"), ("silvr", "silver"), ("golden", "golden")}
