@@ -27,7 +27,8 @@ from omnimetrics.llm.word_hashes import mix
 LETTERS, DISCOUNT, PRIOR = 5, 0.75, 5.0
 TOXIC_SHARE = 0.02
 LEARNED_DOCS = 60_000
-CACHED_WORDS = 500_000
+# What a task holds at a time: texts cut into words, and words with their ratios.
+COMPARED_DOCS, CACHED_WORDS = 250, 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -153,7 +154,7 @@ def compare(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for batch in batches:
+        for batch in (b.slice(i, COMPARED_DOCS) for b in batches for i in range(0, len(b), COMPARED_DOCS)):
             texts = [text_words(x.as_py()) for x in batch.column(1)]
             new = list(set().union(*texts) - known.keys())
             known.update(zip(new, model(new).tolist(), strict=True))
@@ -197,8 +198,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned_docs: int = LEARN
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     share = min(1.0, learned_docs / max(1, labels.count()))
+    # So few labels are used that every task can hold them, and the texts stay where they are.
     examples = written(docs.select("doc_id", "text").join(
-        labels.where(part < share), "doc_id").withColumn("fits", part < 0.75 * share), "examples")
+        F.broadcast(labels.where(part < share)), "doc_id").withColumn("fits", part < 0.75 * share), "examples")
     model = fit_ratios(word_documents(examples.where("fits")))
     judged = examples.where("NOT fits")
     checks = compare(judged, model).join(judged.select("doc_id", "label"), "doc_id").toPandas()

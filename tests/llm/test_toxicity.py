@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from omnimetrics.llm import toxicity
 
 DOCS = "doc_id bigint, text string, label string"
@@ -41,3 +43,14 @@ def test_without_labels_all_texts_score_alike(spark):
     labels = spark.createDataFrame([], "doc_id bigint, label int")
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels).collect()} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), labels).isEmpty()
+
+
+def test_few_texts_are_held_as_words_at_a_time(spark):
+    def model(words: list[str]) -> np.ndarray:
+        assert len(words) <= 10_000
+        return np.ones(len(words))
+
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [(i, " ".join(str(20 * i + k) for k in range(20)).translate(letters), "x") for i in range(2000)]
+    found = toxicity.compare(spark.createDataFrame(rows, DOCS).coalesce(1), model).collect()
+    assert {r["ratio"] for r in found} == {20 / 30} and len(found) == 2000
