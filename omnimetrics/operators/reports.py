@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omnimetrics.functions.expressions import zero_if_null
@@ -12,33 +12,42 @@ from omnimetrics.functions.expressions import zero_if_null
 CATALOG_LEVELS = ["business_id", "category_id", "brand_id"]
 
 
+def _level_rows(lines: DataFrame, counted: str, sales: Column) -> DataFrame:
+    """Each line once per level of its catalog ids, with first: 1 on one line per value of counted, else 0.
+
+    A month's lines of one order or buyer are sorted by their ids, so a line is the first of its
+    level if the line before it differs there.  No task holds the orders or buyers it has seen.
+    """
+    near = Window.partitionBy("month", counted).orderBy(*CATALOG_LEVELS)
+    rows = lines.select(F.trunc("date", "month").alias("month"), *CATALOG_LEVELS, counted, sales.alias("sales")).select(
+        "*", F.lag(F.struct(*CATALOG_LEVELS)).over(near).alias("before"))
+    known, alike, levels = F.lit(True), F.col("before").isNotNull(), []
+    for depth in range(len(CATALOG_LEVELS) + 1):
+        if depth:
+            name = CATALOG_LEVELS[depth - 1]
+            known = known & F.col(name).isNotNull()
+            alike = alike & F.col(f"before.{name}").eqNullSafe(F.col(name))
+        levels.append(F.when(known, F.struct(
+            *(F.when(F.lit(i < depth), F.col(name)).alias(name) for i, name in enumerate(CATALOG_LEVELS)),
+            (F.col(counted).isNotNull() & ~alike).cast("bigint").alias("first"))))
+    return rows.select("month", "sales", F.inline(F.filter(F.array(*levels), lambda x: x.isNotNull())))
+
+
 def monthly_catalog_report(lines: DataFrame) -> DataFrame:
     """Monthly sales, orders and buyers of all lines and per business unit, category and brand.
 
     lines carry their catalog ids.  An id below a row's level is NULL; a line without an id of a level
-    counts only at the levels above.  Lines are first summed per order and buyer, so that only
-    those sums are repeated for each level.
+    counts only at the levels above.
     """
-    keys = ["month", *CATALOG_LEVELS]
-    per_order = lines.groupBy(
-        F.trunc("date", "month").alias("month"), *CATALOG_LEVELS, "order_id", "member_id").agg(
-        F.sum("sales").alias("sales"))
-    levels = []
-    for depth in range(len(CATALOG_LEVELS) + 1):
-        known = F.lit(True)
-        for name in CATALOG_LEVELS[:depth]:
-            known = known & F.col(name).isNotNull()
-        ids = F.struct(*(
-            (F.col(name) if i < depth else F.lit(None).cast(lines.schema[name].dataType)).alias(name)
-            for i, name in enumerate(CATALOG_LEVELS)))
-        levels.append(F.when(known, ids))
-    return (
-        per_order.select("month", "order_id", "member_id", "sales",
-                         F.inline(F.filter(F.array(*levels), lambda x: x.isNotNull())))
-        .groupBy(*keys)
-        .agg(zero_if_null(F.sum("sales")).cast("decimal(28,2)").alias("sales"),
-             F.count_distinct("order_id").alias("orders"), F.count_distinct("member_id").alias("buyers_count"))
-    )
+    keys, none = ["month", *CATALOG_LEVELS], F.lit(0).cast("bigint")
+    per_order = _level_rows(lines, "order_id", F.col("sales")).select(
+        *keys, "sales", F.col("first").alias("orders"), none.alias("buyers"))
+    per_buyer = _level_rows(
+        lines.where(F.col("member_id").isNotNull()), "member_id", F.lit(None).cast(lines.schema["sales"].dataType)
+    ).select(*keys, "sales", none.alias("orders"), F.col("first").alias("buyers"))
+    return per_order.unionByName(per_buyer).groupBy(*keys).agg(
+        zero_if_null(F.sum("sales")).cast("decimal(28,2)").alias("sales"),
+        F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers_count"))
 
 
 def daily_load_check(orders: DataFrame, weeks: int = 8, low: float = 0.5, high: float = 2.0,

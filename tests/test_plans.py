@@ -42,3 +42,10 @@ def test_few_exchanges_and_no_joins(spark, small, name, most):
     plan = _plan(getattr(jobs, name)(spark, small))
     assert plan.count("Exchange hashpartitioning") <= most
     assert "Join" not in plan
+
+
+def test_monthly_report_holds_no_orders_or_buyers(spark, small):
+    """Distinct orders and buyers are found by sorting, not kept in hash tables that grow with the lines."""
+    plan = _plan(jobs.monthly_catalog_report(spark, small))
+    sums = [line for line in plan.splitlines() if "HashAggregate(keys=[month" in line]
+    assert sums and not any("order_id" in line or "member_id" in line for line in sums)
