@@ -1,7 +1,8 @@
 """The nightly refresh: every metric table of one tenant in one all-or-nothing run.
 
 Inputs are scanned once with their declared schemas; the enriched order lines
-(used by every product table) are persisted so the catalog join runs once.
+(used by every product table) are dealt out by day and channel and persisted,
+so they are joined to the catalog and moved between tasks once for all tables.
 All checks (required columns, product dimensions) happen before the first
 write.  Tables are written to a new run folder and the run becomes current
 only when its manifest is appended (see :mod:`omnimetrics.plans.sinks`).
@@ -46,6 +47,11 @@ def dimension_tables(lines: DataFrame, items: list[str]) -> dict[str, DataFrame]
     return tables
 
 
+def _dealt_lines(spark: SparkSession, source: SourceLocation | str, lines: DataFrame) -> DataFrame:
+    # The bare table is counted, which needs no join with the catalog.
+    return baskets.dealt_by_day(lines, readers.load_table(spark, source, "purchase_record").count())
+
+
 def dimension_fanout(
     spark: SparkSession,
     source: SourceLocation | str,
@@ -55,7 +61,7 @@ def dimension_fanout(
     """Validate every product dimension, then write its sales and pairs tables."""
     lines = readers.load_purchases(spark, source)
     items = readers.load_product_items(spark, source, lines.columns)
-    cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _dealt_lines(spark, source, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = sinks.write_run(spark, output, dimension_tables(cached, items), parallelism=parallelism)
     finally:

@@ -6,6 +6,9 @@ import pytest
 
 from omnimetrics import jobs
 from omnimetrics.__main__ import metric_names
+from omnimetrics.operators import baskets
+from omnimetrics.plans import refresh
+from omnimetrics.sources import readers
 
 WHOLE_RUNS = {"refresh_all", "dimension_fanout", "overwrite_roundtrip", "late_order_quarantine",
               "frequent_product_sets", "sorted_order_intervals", "refresh_changes"}
@@ -49,3 +52,15 @@ def test_monthly_report_holds_no_orders_or_buyers(spark, small):
     plan = _plan(jobs.monthly_catalog_report(spark, small))
     sums = [line for line in plan.splitlines() if "HashAggregate(keys=[month" in line]
     assert sums and not any("order_id" in line or "member_id" in line for line in sums)
+
+
+def test_dimension_tables_move_no_lines_dealt_by_day(spark, small):
+    """All tables of all dimensions are made where the dealt lines are, with the same rows as otherwise."""
+    lines = readers.load_purchases(spark, small)
+    dealt = baskets.dealt_by_day(lines, lines.count())
+    items = ["product", "brand", "category", "business"]
+    plain = refresh.dimension_tables(lines, items)
+    for name, table in refresh.dimension_tables(dealt, items).items():
+        exchanges = [x for x in _plan(table).splitlines() if "Exchange hashpartitioning" in x]
+        assert exchanges and all("REPARTITION_BY_NUM" in x for x in exchanges)
+        assert table.exceptAll(plain[name]).isEmpty() and plain[name].exceptAll(table).isEmpty()
