@@ -128,7 +128,7 @@ def refresh_all(
     items = readers.load_product_items(spark, source, lines.columns)
     cached = [
         orders.persist(StorageLevel.MEMORY_AND_DISK),
-        lines.persist(StorageLevel.MEMORY_AND_DISK),
+        _dealt_lines(spark, source, lines).persist(StorageLevel.MEMORY_AND_DISK),
     ]
     try:
         tables = metric_tables(cached[0], members_df, cached[1], catalog, items)
