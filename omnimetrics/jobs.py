@@ -188,7 +188,7 @@ def _dimension_sales(spark: SparkSession, source: Source, item: str) -> DataFram
 
 def _dimension_concurrent(spark: SparkSession, source: Source, item: str) -> DataFrame:
     lines = _lines(spark, source) if item == "product" else readers.load_purchases(spark, source)
-    return baskets.item_concurrent(lines, item)
+    return baskets.item_concurrent(baskets.dealt_by_day(lines, _lines(spark, source).count()), item)
 
 
 def product_sales(spark: SparkSession, source: Source) -> DataFrame:
