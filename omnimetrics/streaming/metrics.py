@@ -10,7 +10,7 @@ metrics need only the batch itself (:mod:`omnimetrics.streaming.totals`).
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnimetrics.functions.expressions import zero_if_null
@@ -93,27 +93,21 @@ def product_sales_result(spark: SparkSession, state: StreamState) -> DataFrame:
 
 
 def product_concurrent_increment(batch: DataFrame, history: History, batch_id: int) -> DataFrame:
-    days = batch_days(batch)
-    added = baskets.basket_items(batch, "product")
-    touched = added.select(*baskets.BASKET).distinct()
-    before = baskets.basket_items(_earlier_on_days(history, days), "product").join(
-        touched, baskets.BASKET, "left_semi"
-    )
-    after = before.unionByName(added).distinct()
-    old_pairs = baskets.basket_pairs(before)
-    new_pairs = baskets.basket_pairs(after).join(
-        old_pairs, [*baskets.BASKET, "item_1", "item_2"], "left_anti"
-    )
+    def items(rows: DataFrame, new: bool) -> DataFrame:
+        return baskets.with_channel(rows).where(F.col("product_id").isNotNull()).select(
+            *baskets.BASKET, F.col("product_id").alias("item"), F.lit(new).alias("new"))
+
+    # Lines are brought together by basket once.  A product is new if no earlier line of its basket
+    # has it, and a pair is new if one of its products is, so no earlier pairs are made.
+    lines = items(_earlier_on_days(history, batch_days(batch)), False).unionByName(items(batch, True))
+    held = lines.repartition(*baskets.BASKET).groupBy(*baskets.BASKET, "item").agg(F.min("new").alias("new"))
+    extended = held.withColumn("extended", F.max("new").over(Window.partitionBy(*baskets.BASKET))).where("extended")
+    pairs = baskets.basket_pairs(extended.select(*baskets.BASKET, F.struct("item", "new").alias("item")))
     return (
-        new_pairs.groupBy("date", "is_online", "item_1", "item_2")
+        pairs.where("item_1.new OR item_2.new")
+        .groupBy(
+            "date", "is_online", F.col("item_1.item").alias("product_1"), F.col("item_2.item").alias("product_2"))
         .agg(F.count(F.lit(1)).alias("orders"))
-        .select(
-            "date",
-            "is_online",
-            F.col("item_1").alias("product_1"),
-            F.col("item_2").alias("product_2"),
-            "orders",
-        )
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from compare import diff
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from omnimetrics.operators import members, result_sql, revenue
 from omnimetrics.plans import incremental
 from omnimetrics.sources import readers
+from omnimetrics.streaming import increments, metrics
 from omnimetrics.streaming import jobs as stream_jobs
 
 
@@ -134,3 +136,17 @@ def test_rows_with_far_off_dates_are_not_lost(spark, scratch, odd):
     for name, result in streamed.items():
         wanted = batch[name].select(result.columns)
         assert sorted(map(str, result.collect())) == sorted(map(str, wanted.collect())), name
+
+
+def test_late_lines_add_only_new_pairs(spark):
+    """A late line pairs up with the earlier products of its order; no earlier pairs are made to compare with."""
+    day = dt.date(2024, 5, 1)
+    lines = lambda *rows: spark.createDataFrame(
+        [(order, day, "web", product) for order, product in rows],
+        "order_id long, date date, website_name string, product_id long")
+    earlier = lines((1, 10), (1, 11), (2, 10), (2, 11), (3, 12))
+    added = metrics.product_concurrent_increment(
+        lines((1, 12), (1, 10), (3, 11), (3, None)), increments.FixedHistory(earlier), 1)
+    found = {(r["product_1"], r["product_2"]): r["orders"] for r in added.collect()}
+    assert found == {(10, 12): 1, (11, 12): 2}
+    assert "Join" not in added._jdf.queryExecution().executedPlan().toString()
